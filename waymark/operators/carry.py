@@ -24,27 +24,30 @@ def carry_forward(
     """
     cols = list(cols)
     bucket = F.floor(F.col(order) / F.lit(bucket_rows)).cast("long")
-    staged = df.withColumn("_bucket", bucket)
+    # The bucket key is one struct column. A struct is never NULL, so the join
+    # below infers no null filter that would make its two inputs differ, and
+    # Spark reuses one shuffle of the rows for both.
+    staged = df.withColumn("_bucket", bucket).withColumn("_ck", F.struct(F.col(part), F.col("_bucket")))
 
-    within = Window.partitionBy(part, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("_ck").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = staged.select(
         "*", *[F.last(c, ignorenulls=True).over(within).alias(f"_local_{c}") for c in cols]
     )
 
-    summary = staged.groupBy(part, "_bucket").agg(
-        *[
-            F.max(F.when(F.col(c).isNotNull(), F.struct(F.col(order), F.col(c))))[c].alias(f"_last_{c}")
-            for c in cols
-        ]
+    # The summary reads the window's output, so it keeps the window's
+    # partitioning: no second shuffle of the rows, only of one row per bucket.
+    summary = local.groupBy("_ck").agg(
+        *[F.max_by(F.col(f"_local_{c}"), F.col(order)).alias(f"_last_{c}") for c in cols]
+    )
+    before = Window.partitionBy(F.col("_ck")[part]).orderBy(F.col("_ck._bucket")).rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    before = Window.partitionBy(part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = summary.select(
-        part,
-        "_bucket",
+        "_ck",
         *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_in_{c}") for c in cols],
     )
 
-    joined = local.join(carried_in, [part, "_bucket"], "left")
+    joined = local.join(carried_in, "_ck", "left")
     for c in cols:
         joined = joined.withColumn(c, F.coalesce(F.col(f"_local_{c}"), F.col(f"_in_{c}")))
-    return joined.drop("_bucket", *[f"_local_{c}" for c in cols], *[f"_in_{c}" for c in cols])
+    return joined.drop("_bucket", "_ck", *[f"_local_{c}" for c in cols], *[f"_in_{c}" for c in cols])

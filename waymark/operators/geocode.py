@@ -130,15 +130,19 @@ def resolved_addresses(geo_responses: DataFrame) -> DataFrame:
 def resolve_rows(parsed: DataFrame, resolved: DataFrame) -> DataFrame:
     """Attach the resolved reply to every parsed row and give it a reason.
 
-    ``parsed`` has key columns, ``url, name, address`` and ``malformed``. Only
-    rows with a non-empty address reach the join, so the many empty addresses
-    never form one hot join key; the rest are unioned back untouched. The
-    output keeps the input columns and adds the resolved fields, ``status`` and
-    ``reason`` (NULL for a place).
+    ``parsed`` has key columns, ``url, name, address`` and ``malformed``. One
+    left join on ``(lookup, key)``: a row that is looked up joins on its exact
+    address; any other row (malformed, or empty address) carries a key that can
+    never match, a hash of the row, so the many empty addresses spread evenly
+    instead of forming one hot join key. The output keeps the input columns
+    and adds the resolved fields, ``status`` and ``reason`` (NULL for a place).
     """
     lookup = F.coalesce(~F.col("malformed"), F.lit(True)) & (F.col("address") != "")
-    to_join = parsed.filter(lookup)
-    others = parsed.filter(~lookup)
+    lookup = F.coalesce(lookup, F.lit(False))
+    spread = F.xxhash64(*[F.col(c) for c in parsed.columns]).cast("string")
+    keyed = parsed.withColumn("_lookup", lookup).withColumn(
+        "_key", F.when(F.col("_lookup"), F.col("address")).otherwise(spread)
+    )
     value_cols = [
         "status",
         "formatted_address",
@@ -150,10 +154,10 @@ def resolve_rows(parsed: DataFrame, resolved: DataFrame) -> DataFrame:
         "carry_county",
         "carry_state",
     ]
-    joined = to_join.join(resolved.select("address", *value_cols), "address", "left")
-    nulls = [F.lit(None).cast(resolved.schema[c].dataType).alias(c) for c in value_cols]
-    unjoined = others.select("*", *nulls)
-    rows = joined.unionByName(unjoined)
+    lookup_side = resolved.select(
+        F.lit(True).alias("_lookup"), F.col("address").alias("_key"), *value_cols
+    )
+    rows = keyed.join(lookup_side, ["_lookup", "_key"], "left").drop("_lookup", "_key")
     reason = (
         F.when(F.col("malformed"), F.lit("malformed_row"))
         .when(F.col("address") == "", F.lit("invalid_address"))

@@ -17,7 +17,7 @@ def line_scan(spark: SparkSession, path_glob: str) -> DataFrame:
     not. Each file is one task: text files are the interchange format here, and
     large data should stay in Parquet with these key columns.
     """
-    raw = spark.read.option("wholetext", "true").text(path_glob).select(
+    raw = spark.read.text(path_glob, wholetext=True).select(
         F.col("_metadata.file_path").alias("source"), F.col("value")
     )
     pieces = raw.select(
