@@ -89,11 +89,21 @@ def test_carry_window_is_partitioned_by_file_and_bucket(spark, tables_small):
 
 
 def test_pages_are_cut_before_any_shuffle(spark, tables_small):
-    text = plan_text(Q.harvest_details(spark, tables_small), "simple")
-    lines = text.splitlines()
+    from waymark.operators.pages import capture_digest
+    from waymark.plans.queries import SITE_BASE
+
+    digest = capture_digest(
+        read_table(spark, tables_small, "crawl_pages"), regions_from_table(spark, tables_small), SITE_BASE
+    )
+    lines = plan_text(digest, "simple").splitlines()
     at = [i for i, l in enumerate(lines) if "Exchange hashpartitioning(crawl_id" in l and "url" in l]
-    assert at
+    assert len(at) == 1
     # The map side of the capture reduction already holds the extracted fields,
     # so no page body crosses the shuffle.
-    below = lines[at[-1] + 1]
+    below = lines[at[0] + 1]
     assert "partial_max" in below and "regexp_extract_all" in below
+
+
+def test_harvest_reads_the_crawl_log_once(spark, tables_small):
+    text = plan_text(Q.harvest_details(spark, tables_small))
+    assert "crawl_pages" not in text  # both sides read the stored digest

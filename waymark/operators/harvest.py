@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from waymark.functions.markup import link_target
 from waymark.operators.pages import (
     capture_digest,
+    stored_digest,
     detail_fields_from_digest,
     listing_entries_from_digest,
     listing_requests,
@@ -32,7 +33,7 @@ def attach_details(entries: DataFrame, details: DataFrame) -> DataFrame:
 
 def harvest(crawl_pages: DataFrame, regions: DataFrame, base: str) -> DataFrame:
     """Harvested details of every crawl: ``crawl_id, region, line_no, url, name, address``."""
-    digest = capture_digest(crawl_pages, regions, base)
+    digest = stored_digest(capture_digest(crawl_pages, regions, base))
     entries = listing_entries_from_digest(digest, base).select("crawl_id", "region", "line_no", "url")
     out = attach_details(entries, detail_fields_from_digest(digest))
     return out.select("crawl_id", "region", "line_no", "url", "name", "address")
@@ -68,7 +69,7 @@ def harvest_resume(
     are not looked up; every other region gets its entries from the crawl log.
     ``crawl_id, region, line_no, url, name, address, from_saved``.
     """
-    digest = capture_digest(crawl_pages, regions, base)
+    digest = stored_digest(capture_digest(crawl_pages, regions, base))
     fresh = pending_entries(listing_entries_from_digest(digest, base), saved_entries).select(
         "crawl_id", "region", "line_no", "url", F.lit(False).alias("from_saved")
     )
@@ -89,7 +90,7 @@ def crawl_worklist(crawl_pages: DataFrame, regions: DataFrame, base: str) -> Dat
     The listing URLs of a crawl come from a scalar subquery over the fixed
     region dimension, exploded per crawl: a generator, not a cross join.
     """
-    digest = capture_digest(crawl_pages, regions, base)
+    digest = stored_digest(capture_digest(crawl_pages, regions, base))
     crawls = digest.select("crawl_id").distinct()
     region_urls = listing_requests(regions, base).select(F.collect_list("url")).scalar()
     listing = crawls.select("crawl_id", F.explode(region_urls).alias("url"), F.lit("listing").alias("kind"))

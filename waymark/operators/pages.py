@@ -8,8 +8,8 @@ larger ``capture_id``; a NULL body counts as ''.
 scanned (name, address and, for listing pages, the entry lines) and only then
 reduces to the chosen capture per ``(crawl_id, url)``. Page bodies therefore
 never cross a shuffle; only short extracted strings do. Every harvest product
-(listing entries, detail fields, worklists) derives from this one aggregate, so
-Spark scans the crawl log once and reuses the exchange.
+(listing entries, detail fields, worklists) derives from this one aggregate;
+``stored_digest`` writes it once so the crawl log is scanned once.
 """
 
 from pyspark.sql import DataFrame
@@ -67,6 +67,20 @@ def capture_digest(
     )
 
 
+def stored_digest(digest: DataFrame) -> DataFrame:
+    """The digest written once to the shared checkpoint folder.
+
+    Listing entries and detail fields both read the digest; Spark would prune
+    each side differently and scan the crawl log twice. The digest holds only
+    short strings per crawl and URL, so writing it once is far cheaper than
+    decoding every page body a second time, and it also cuts the lineage.
+    """
+    from waymark.session import checkpoint_root
+
+    checkpoint_root(digest.sparkSession)
+    return digest.checkpoint(eager=True)
+
+
 def listing_entries_from_digest(digest: DataFrame, base: str) -> DataFrame:
     """Numbered listing entries of every chosen listing capture.
 
@@ -132,34 +146,6 @@ def page_lookup(crawl_pages: DataFrame) -> DataFrame:
     )
 
 
-def merge_page_lookup(current: DataFrame, captures: DataFrame) -> DataFrame:
-    """Merge new captures into a page lookup table.
-
-    A newer usable capture replaces the stored body; ``n_captures`` adds up.
-    Merging is a reduction by key, so reapplying the same captures to a table
-    that already holds them only re-adds their counts; callers keep a batch log
-    (see ``plans.tables``) so each batch is merged once.
-    """
-    new = page_lookup_all(captures)
-    both = current.select(
-        "crawl_id",
-        "url",
-        "n_captures",
-        F.struct("fetched_at", "capture_id", "html").alias("best"),
-    ).unionByName(new)
-    agg = both.groupBy("crawl_id", "url").agg(
-        F.sum("n_captures").alias("n_captures"), F.max("best").alias("best")
-    )
-    return agg.filter(F.col("best").isNotNull()).select(
-        "crawl_id",
-        "url",
-        F.col("best.capture_id").alias("capture_id"),
-        F.col("best.fetched_at").alias("fetched_at"),
-        "n_captures",
-        F.col("best.html").alias("html"),
-    )
-
-
 def page_lookup_all(crawl_pages: DataFrame) -> DataFrame:
     """Per ``(crawl_id, url)``: ``n_captures`` and the best usable capture struct (may be NULL)."""
     usable = F.col("http_status") == OK_STATUS

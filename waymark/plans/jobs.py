@@ -41,7 +41,7 @@ def harvest_job(
     ``saved_entries`` only pending regions get one) and appends each region's
     records to its details folder. Pages are read only from ``crawl_pages``.
     """
-    digest = _materialise(spark, P.capture_digest(crawl_pages, regions, base))
+    digest = P.stored_digest(P.capture_digest(crawl_pages, regions, base))
     entries = P.listing_entries_from_digest(digest, base)
     if saved_entries is not None:
         entries = H.pending_entries(entries, saved_entries)

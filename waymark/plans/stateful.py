@@ -38,23 +38,32 @@ def current_snapshot(spark: SparkSession, root: str) -> Optional[DataFrame]:
     return spark.read.parquet(f"{root}/v={done[-1]}") if done else None
 
 
-def apply_batch(spark: SparkSession, root: str, batch_id: int, batch: DataFrame, merge: Merge) -> DataFrame:
+def apply_batch(
+    spark: SparkSession,
+    root: str,
+    batch_id: int,
+    batch: DataFrame,
+    merge: Merge,
+    applied: Optional[list] = None,
+) -> DataFrame:
     """Merge ``batch`` into the table at ``root`` as batch ``batch_id``, at most once.
 
     Batches are applied in increasing id order. Rerunning a batch that is in
     the log changes nothing; rerunning one that failed rewrites its snapshot
-    from the same previous snapshot.
+    from the same previous snapshot. ``applied`` may pass the log as already
+    read by the caller (it is updated in place).
     """
-    done = applied_batches(spark, root)
+    done = applied if applied is not None else applied_batches(spark, root)
     if batch_id in done:
-        return current_snapshot(spark, root)
-    if done and done[-1] > batch_id:
-        raise ValueError(f"batch {batch_id} arrives after batch {done[-1]} was merged")
-    previous = spark.read.parquet(f"{root}/v={done[-1]}") if done else None
+        return spark.read.parquet(f"{root}/v={max(done)}")
+    if done and max(done) > batch_id:
+        raise ValueError(f"batch {batch_id} arrives after batch {max(done)} was merged")
+    previous = spark.read.parquet(f"{root}/v={max(done)}") if done else None
     merge(previous, batch).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
     spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("append").json(
         f"{root}/_batches"
     )
+    done.append(batch_id)
     return spark.read.parquet(f"{root}/v={batch_id}")
 
 
@@ -78,9 +87,18 @@ def merge_replies(current: Optional[DataFrame], replies: DataFrame) -> DataFrame
     """Fold a batch of geocoder calls into the stored lookup table.
 
     A newer chosen call replaces the stored row; a failed call (NULL reply)
-    never replaces a stored reply. Same choice as ``resolve_replies``.
+    never replaces a stored reply. Same choice as ``resolve_replies``: the
+    batch's calls are parsed where they are read and reduced together with the
+    stored rows in one aggregation.
     """
-    new = G.resolve_replies(replies)
+    calls = G.reply_outcome(replies)
+    has_reply = F.col("has_reply")
+    new = calls.select(
+        "address",
+        F.when(has_reply, F.col("response_id")).alias("response_id"),
+        F.when(has_reply, F.col("fetched_at")).alias("fetched_at"),
+        *[(F.when(has_reply, F.col(f)).cast("int") if f == "n_candidates" else F.col(f)).alias(f) for f in _CACHE_FIELDS],
+    )
     both = new if current is None else current.unionByName(new)
     rank = F.struct(
         F.col("response_id").isNotNull().alias("has_reply"), "fetched_at", "response_id", *_CACHE_FIELDS
@@ -94,9 +112,11 @@ def merge_replies(current: Optional[DataFrame], replies: DataFrame) -> DataFrame
     )
 
 
-def upsert_replies(spark: SparkSession, root: str, batch_id: int, replies: DataFrame) -> DataFrame:
+def upsert_replies(
+    spark: SparkSession, root: str, batch_id: int, replies: DataFrame, applied: Optional[list] = None
+) -> DataFrame:
     """Merge one batch of calls into the reply cache at ``root``."""
-    return apply_batch(spark, root, batch_id, replies, merge_replies)
+    return apply_batch(spark, root, batch_id, replies, merge_replies, applied)
 
 
 def response_cache_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,9 +129,9 @@ def response_cache_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     month = F.date_trunc("month", F.col("fetched_at"))
     months = [r.m for r in replies.select(month.alias("m")).distinct().orderBy("m").collect()]
     root = work_dir(spark, "reply-cache")
-    table = None
+    table, applied = None, applied_batches(spark, root)
     for i, m in enumerate(months):
-        table = upsert_replies(spark, root, i, replies.filter(month == F.lit(m)))
+        table = upsert_replies(spark, root, i, replies.filter(month == F.lit(m)), applied)
     if table is None:
         return G.resolved_addresses(replies)
     return table.select(*G.RESOLVED_COLUMNS)
