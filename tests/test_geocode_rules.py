@@ -169,3 +169,9 @@ def test_reply_states(spark):
     assert (got["newer"].response_id, got["newer"].state) == (9, "NS")
     assert got["tie"].response_id == 11
     assert got["ok"].types == ["establishment"]
+
+
+def test_route_addresses_splits_rows(golden):
+    valid, invalid = G.route_addresses(golden)
+    assert valid.count() + invalid.count() == golden.count()
+    assert {r.address for r in invalid.collect()} == {""}

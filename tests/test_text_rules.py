@@ -185,3 +185,17 @@ def test_places_csv_line_matches_python_writer(spark):
         py[4] = None if row[4] is None else row[4]
         csv.writer(buf, delimiter=",", quotechar='"', lineterminator="\r\n").writerow(py)
         assert text + "\r\n" == buf.getvalue()
+
+
+def test_pending_regions_skip_saved_listings(spark):
+    from waymark.operators.harvest import pending_regions
+    from waymark.sources.tables import region_seed
+
+    regions = region_seed(spark)
+    crawls = spark.createDataFrame([(1,), (2,)], "crawl_id long")
+    saved = spark.createDataFrame([(1, "AL", 1, "e"), (1, "AK", 1, "e")], "crawl_id long, region string, line_no int, entry string")
+    got = pending_regions(regions, crawls, saved)
+    per_crawl = {r.crawl_id: r.n for r in got.groupBy("crawl_id").agg(F.count("*").alias("n")).collect()}
+    assert per_crawl == {1: 51, 2: 53}
+    assert got.filter("crawl_id = 1 and region in ('AL', 'AK')").count() == 0
+    assert [r.region for r in regions.orderBy("region_no").limit(3).collect()] == ["AL", "AK", "AZ"]

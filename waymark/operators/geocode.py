@@ -127,6 +127,19 @@ def resolved_addresses(geo_responses: DataFrame) -> DataFrame:
     return resolve_replies(geo_responses).select(*RESOLVED_COLUMNS)
 
 
+def lookup_flag():
+    """True for a row that is looked up: not malformed and a non-empty address.
+
+    An all-blank address counts as non-empty and is looked up as written.
+    """
+    return F.coalesce(F.coalesce(~F.col("malformed"), F.lit(True)) & (F.col("address") != ""), F.lit(False))
+
+
+def route_addresses(parsed: DataFrame):
+    """Split parsed rows into those that are looked up and the rest: ``(valid, invalid)``."""
+    return parsed.filter(lookup_flag()), parsed.filter(~lookup_flag())
+
+
 def resolve_rows(parsed: DataFrame, resolved: DataFrame) -> DataFrame:
     """Attach the resolved reply to every parsed row and give it a reason.
 
@@ -137,8 +150,7 @@ def resolve_rows(parsed: DataFrame, resolved: DataFrame) -> DataFrame:
     instead of forming one hot join key. The output keeps the input columns
     and adds the resolved fields, ``status`` and ``reason`` (NULL for a place).
     """
-    lookup = F.coalesce(~F.col("malformed"), F.lit(True)) & (F.col("address") != "")
-    lookup = F.coalesce(lookup, F.lit(False))
+    lookup = lookup_flag()
     spread = F.xxhash64(*[F.col(c) for c in parsed.columns]).cast("string")
     keyed = parsed.withColumn("_lookup", lookup).withColumn(
         "_key", F.when(F.col("_lookup"), F.col("address")).otherwise(spread)

@@ -50,6 +50,19 @@ def saved_entry_rows(saved_entries: DataFrame, base: str) -> DataFrame:
     )
 
 
+def pending_regions(regions: DataFrame, crawls: DataFrame, saved_entries: DataFrame) -> DataFrame:
+    """Regions of each crawl that have no saved listing yet: ``crawl_id, region, region_no``.
+
+    Every crawl is paired with the fixed region dimension through a scalar
+    subquery exploded per crawl, then saved ``(crawl_id, region)`` keys are
+    removed with an anti join.
+    """
+    dims = regions.select(F.collect_list(F.struct("region", "region_no"))).scalar()
+    all_pairs = crawls.select("crawl_id").distinct().select("crawl_id", F.inline(dims))
+    saved_keys = saved_entries.select("crawl_id", "region").distinct()
+    return all_pairs.join(saved_keys, ["crawl_id", "region"], "left_anti")
+
+
 def pending_entries(entries: DataFrame, saved_entries: DataFrame) -> DataFrame:
     """Entries of regions that have no saved listing for their crawl.
 

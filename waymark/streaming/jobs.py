@@ -16,7 +16,6 @@ from waymark.operators import geocode as G
 from waymark.operators import harvest as H
 from waymark.operators import pages as P
 from waymark.plans.queries import DETAILS_KEY, SITE_BASE
-from waymark.plans.stateful import apply_batch, current_snapshot
 from waymark.session import work_dir
 from waymark.sources.tables import COLUMNS, read_table, regions_from_table
 
@@ -145,15 +144,16 @@ def detail_capture_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- harvest -----------------------------------------------------------------
 
+HARVEST_SCHEMA = "crawl_id bigint, region string, line_no int, url string, name string, address string"
 
-def merge_digest(current, digest: DataFrame) -> DataFrame:
-    """Fold a batch's capture digest into the stored one: the latest usable capture wins."""
+
+def merge_digest(current: DataFrame, digest: DataFrame) -> DataFrame:
+    """Fold a batch's capture digest into the stored one: the latest usable capture wins.
+
+    A maximum per key, so folding the same batch twice changes nothing.
+    """
     both = digest if current is None else current.unionByName(digest)
-    return both.groupBy("crawl_id", "url").agg(
-        F.max("region").alias("region"),
-        F.sum("n_captures").cast("bigint").alias("n_captures"),
-        F.max("chosen").alias("chosen"),
-    )
+    return both.groupBy("crawl_id", "url").agg(F.max("region").alias("region"), F.max("chosen").alias("chosen"))
 
 
 def harvest_from_digest(digest: DataFrame, base: str = SITE_BASE) -> DataFrame:
@@ -163,18 +163,46 @@ def harvest_from_digest(digest: DataFrame, base: str = SITE_BASE) -> DataFrame:
     return out.select("crawl_id", "region", "line_no", "url", "name", "address")
 
 
-def harvest_batch(spark: SparkSession, regions: DataFrame, state_root: str, out_root: str, base: str = SITE_BASE):
-    """``foreachBatch`` body: merge the batch's captures, then rewrite the harvest rows.
+def _read_or_none(spark: SparkSession, path: str):
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return None
+
+
+def _replace_crawls(df: DataFrame, path: str) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("crawl_id")
+        .parquet(path)
+    )
+
+
+def harvest_batch(spark: SparkSession, regions: DataFrame, root: str, base: str = SITE_BASE):
+    """``foreachBatch`` body: fold the batch into the crawls it touches and rewrite only those.
 
-    A capture that becomes the chosen one for its crawl and URL replaces the
-    earlier one in the digest, so the listing's entries, or the name and address
-    of every entry pointing at that page, change with it.
+    State (the digest) and output (the harvest rows) are Parquet tables
+    partitioned by ``crawl_id``. A batch reads the stored digest of its own
+    crawls only (a semi join on the partition column, pruned at run time),
+    folds its captures in, and replaces those crawls' partitions of both
+    tables. A capture that becomes the chosen one replaces the earlier one, so
+    the listing's entries, or the name and address of every entry pointing at
+    that page, change with it. A replayed batch folds to the same maxima.
     """
+    state_path, out_path = f"{root}/digest", f"{root}/harvest"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        digest = P.capture_digest(batch, regions, base)
-        merged = apply_batch(spark, state_root, batch_id, digest, merge_digest)
-        harvest_from_digest(merged, base).write.mode("overwrite").parquet(f"{out_root}/v={batch_id}")
+        digest = P.capture_digest(batch, regions, base).drop("n_captures")
+        touched = digest.select("crawl_id").distinct()
+        stored = _read_or_none(spark, state_path)
+        if stored is not None:
+            stored = stored.join(touched, "crawl_id", "left_semi").select("crawl_id", "url", "region", "chosen")
+        # Written to the shared checkpoint folder first: the partitions read
+        # here are replaced below.
+        merged = P.stored_digest(merge_digest(stored, digest))
+        _replace_crawls(merged, state_path)
+        _replace_crawls(harvest_from_digest(merged, base), out_path)
 
     return write
 
@@ -183,16 +211,16 @@ def start_harvest(
     spark: SparkSession, captures: DataFrame, regions: DataFrame, root: str, base: str = SITE_BASE
 ) -> None:
     """Keep harvest rows current as captures arrive; state and output under ``root``."""
-    writer = captures.writeStream.foreachBatch(harvest_batch(spark, regions, f"{root}/state", f"{root}/out", base))
+    writer = captures.writeStream.foreachBatch(harvest_batch(spark, regions, root, base))
     run_available(writer, f"{root}/checkpoint")
 
 
 def current_harvest(spark: SparkSession, root: str, base: str = SITE_BASE) -> DataFrame:
-    """The harvest rows as of the latest merged batch of the stream at ``root``."""
-    digest = current_snapshot(spark, f"{root}/state")
-    if digest is None:
-        return spark.createDataFrame([], "crawl_id bigint, region string, line_no int, url string, name string, address string")
-    return harvest_from_digest(digest, base)
+    """The harvest rows kept by the stream at ``root`` (empty before its first batch)."""
+    out = _read_or_none(spark, f"{root}/harvest")
+    if out is None:
+        return spark.createDataFrame([], HARVEST_SCHEMA)
+    return out.select("crawl_id", "region", "line_no", "url", "name", "address")
 
 
 def harvest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
