@@ -139,3 +139,15 @@ def crawl_to_places_job(spark: SparkSession, tables_dir: str, out_root: str, bas
     sinks.write_places_csv(by_file, f"{out_root}/places")
     G.rejects(rows, HARVEST_KEY).write.mode("overwrite").parquet(f"{out_root}/rejects")
     return places
+
+
+def page_lookup_job(spark: SparkSession, crawl_pages: DataFrame, path: str) -> DataFrame:
+    """Write the page lookup table keyed and clustered by ``(crawl_id, url)``.
+
+    Fails when the key is not unique. New captures are merged in with
+    ``plans.stateful.upsert_captures``.
+    """
+    table = P.page_lookup(crawl_pages)
+    P.assert_unique_key(table, ["crawl_id", "url"])
+    sinks.write_keyed_table(table, path, ["crawl_id", "url"])
+    return spark.read.parquet(path)

@@ -12,6 +12,7 @@ from waymark.operators import details as D
 from waymark.operators import geocode as G
 from waymark.operators import harvest as H
 from waymark.operators import pages as P
+from waymark.operators.changes import harvest_changes as diff_harvests
 from waymark.operators.fuzzy import fuzzy_address_match as match_addresses
 from waymark.sources.tables import read_table, regions_from_table
 
@@ -77,6 +78,11 @@ def crawl_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.crawl_worklist(_pages(spark, tables_dir), regions_from_table(spark, tables_dir), SITE_BASE)
 
 
+def harvest_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries added, removed or changed since each region's previous harvest."""
+    return diff_harvests(harvest_details(spark, tables_dir))
+
+
 # --- details files -----------------------------------------------------------
 
 
