@@ -39,9 +39,10 @@ def capture_digest(
 ) -> DataFrame:
     """One row per ``(crawl_id, url)`` of the crawl log.
 
-    Columns: ``crawl_id, url, region, n_captures, chosen`` where ``region`` is set
-    when the URL is a region's listing URL, ``n_captures`` counts every capture
-    whatever its status, and ``chosen`` (NULL when no capture was usable) holds
+    Columns: ``crawl_id, url, region, n_captures, n_usable, chosen`` where
+    ``region`` is set when the URL is a region's listing URL, ``n_captures``
+    counts every capture whatever its status, ``n_usable`` the usable ones, and
+    ``chosen`` (NULL when no capture was usable) holds
     ``fetched_at, capture_id, name, address, lines`` of the chosen capture.
     ``lines`` are the listing-marker lines of a listing page (NULL for others).
 
@@ -60,10 +61,15 @@ def capture_digest(
         page_address(F.col("html")).alias("address"),
         F.when(F.col("region").isNotNull(), listing_lines(F.col("html"), marker)).alias("lines"),
     )
-    return caps.groupBy("crawl_id", "url").agg(
+    # The cut fields are projected before the reduction and used twice in it,
+    # so the optimizer keeps that projection below the map-side sort: the sort
+    # carries short strings, never page bodies.
+    cuts = caps.select("crawl_id", "url", "region", F.when(usable, cut).alias("cut"))
+    return cuts.groupBy("crawl_id", "url").agg(
         F.max("region").alias("region"),
         F.count(F.lit(1)).alias("n_captures"),
-        F.max(F.when(usable, cut)).alias("chosen"),
+        F.count("cut").alias("n_usable"),
+        F.max("cut").alias("chosen"),
     )
 
 

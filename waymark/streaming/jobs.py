@@ -193,7 +193,7 @@ def harvest_batch(spark: SparkSession, regions: DataFrame, root: str, base: str
     state_path, out_path = f"{root}/digest", f"{root}/harvest"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        digest = P.capture_digest(batch, regions, base).drop("n_captures")
+        digest = P.capture_digest(batch, regions, base).drop("n_captures", "n_usable")
         touched = digest.select("crawl_id").distinct()
         stored = _read_or_none(spark, state_path)
         if stored is not None:
