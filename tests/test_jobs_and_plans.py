@@ -98,10 +98,12 @@ def test_pages_are_cut_before_any_shuffle(spark, tables_small):
     lines = plan_text(digest, "simple").splitlines()
     at = [i for i, l in enumerate(lines) if "Exchange hashpartitioning(crawl_id" in l and "url" in l]
     assert len(at) == 1
-    # The map side of the capture reduction already holds the extracted fields,
-    # so no page body crosses the shuffle.
-    below = lines[at[0] + 1]
-    assert "partial_max" in below and "regexp_extract_all" in below
+    # Below the shuffle: the partial reduction, its sort, and under the sort the
+    # projection that cuts the pages. Sort and shuffle carry only the cut fields.
+    below = [l.strip(" :+-") for l in lines[at[0] + 1 : at[0] + 4]]
+    assert below[0].startswith("SortAggregate") and "partial_max(cut" in below[0]
+    assert below[1].startswith("Sort [crawl_id")
+    assert below[2].startswith("Project") and "regexp_extract_all" in below[2] and "AS cut#" in below[2]
 
 
 def test_harvest_reads_the_crawl_log_once(spark, tables_small):
