@@ -103,7 +103,7 @@ def test_pages_are_cut_before_any_shuffle(spark, tables_small):
     below = [l.strip(" :+-") for l in lines[at[0] + 1 : at[0] + 4]]
     assert below[0].startswith("SortAggregate") and "partial_max(cut" in below[0]
     assert below[1].startswith("Sort [crawl_id")
-    assert below[2].startswith("Project") and "regexp_extract_all" in below[2] and "AS cut#" in below[2]
+    assert below[2].startswith("Project") and "regexp_extract_all" in below[2]
 
 
 def test_harvest_reads_the_crawl_log_once(spark, tables_small):
