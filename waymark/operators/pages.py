@@ -80,10 +80,12 @@ def stored_digest(digest: DataFrame) -> DataFrame:
     each side differently and scan the crawl log twice. The digest holds only
     short strings per crawl and URL, so writing it once is far cheaper than
     decoding every page body a second time, and it also cuts the lineage.
+    Without a shared checkpoint folder the digest stays a plan (same result).
     """
-    from waymark.session import checkpoint_root
+    from waymark.session import shared_root
 
-    checkpoint_root(digest.sparkSession)
+    if shared_root(digest.sparkSession) is None:
+        return digest
     return digest.checkpoint(eager=True)
 
 

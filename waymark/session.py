@@ -27,6 +27,14 @@ def build_session(master: str = None, app: str = "waymark", conf: dict = None) -
     return builder.getOrCreate()
 
 
+def shared_root(spark: SparkSession):
+    """The shared checkpoint folder named by the session, or None when there is none."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/") if root else None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, read from the session.
 
