@@ -175,3 +175,19 @@ def test_route_addresses_splits_rows(golden):
     valid, invalid = G.route_addresses(golden)
     assert valid.count() + invalid.count() == golden.count()
     assert {r.address for r in invalid.collect()} == {""}
+
+
+def test_cleaning_keeps_every_input_row(spark, tables_small):
+    from waymark.plans import queries as Q
+    from waymark.sources.tables import read_table
+
+    lines = read_table(spark, tables_small, "detail_lines")
+    distinct_keys = lines.select("source", "line_no").distinct().count()
+    assert Q.clean_details(spark, tables_small).count() == distinct_keys
+    assert Q.details_parse(spark, tables_small).count() == distinct_keys
+    report = Q.geocode_run_report(spark, tables_small)
+    bad = report.filter(
+        "places + malformed_row + invalid_address + no_response + no_result + incomplete_result <> input_rows"
+    )
+    assert bad.count() == 0
+    assert report.agg(F.sum("input_rows")).first()[0] == distinct_keys

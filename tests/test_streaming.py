@@ -1,6 +1,7 @@
 """Streaming jobs: late and twice-delivered input, restarts, and the final result."""
 
 import datetime as dt
+import glob
 import json
 import os
 
@@ -147,3 +148,19 @@ def test_detail_capture_stream_appends_each_capture_once(spark, scratch):
     ST.start_detail_captures(stream_of(spark, src, PAGE_SCHEMA), out, ckpt)
     every = spark.createDataFrame([c for batch in CAPTURES for c in batch], PAGE_SCHEMA)
     assert as_set(spark.read.parquet(out)) == as_set(P.detail_page_fields(every))
+
+
+def test_harvest_stream_rewrites_only_touched_crawls(spark, scratch):
+    src, root = os.path.join(scratch, "in"), os.path.join(scratch, "run")
+    regions = spark.createDataFrame([("AL", 1)], "region string, region_no int")
+    other = [(100 + c[0], 8, c[2], c[3], c[4], c[5]) for c in CAPTURES[0]]
+    drop_file(spark, src, "0", CAPTURES[0] + other, PAGE_SCHEMA)
+    ST.start_harvest(spark, stream_of(spark, src, PAGE_SCHEMA), regions, root, BASE)
+    crawl8 = os.path.join(root, "harvest", "crawl_id=8")
+    before = {f: os.path.getmtime(f) for f in glob.glob(os.path.join(crawl8, "*.parquet"))}
+    drop_file(spark, src, "1", CAPTURES[1], PAGE_SCHEMA)
+    ST.start_harvest(spark, stream_of(spark, src, PAGE_SCHEMA), regions, root, BASE)
+    after = {f: os.path.getmtime(f) for f in glob.glob(os.path.join(crawl8, "*.parquet"))}
+    assert before and before == after
+    every = spark.createDataFrame(CAPTURES[0] + other + CAPTURES[1], PAGE_SCHEMA)
+    assert as_set(ST.current_harvest(spark, root, BASE)) == as_set(H.harvest(every, regions, BASE))

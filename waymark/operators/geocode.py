@@ -37,6 +37,20 @@ RESOLVED_COLUMNS = [
     "n_candidates",
 ]
 
+# Fields of a resolved reply, in the order they rank after the choice keys.
+REPLY_FIELDS = [
+    "status",
+    "formatted_address",
+    "lat",
+    "lng",
+    "types",
+    "county",
+    "state",
+    "n_candidates",
+    "carry_county",
+    "carry_state",
+]
+
 REASONS = ["malformed_row", "invalid_address", "no_response", "no_result", "incomplete_result"]
 
 
@@ -95,18 +109,7 @@ def resolve_replies(geo_responses: DataFrame) -> DataFrame:
     folds an address's many calls inside each map task.
     """
     parsed = reply_outcome(geo_responses)
-    fields = [
-        "status",
-        "formatted_address",
-        "lat",
-        "lng",
-        "types",
-        "county",
-        "state",
-        "n_candidates",
-        "carry_county",
-        "carry_state",
-    ]
+    fields = REPLY_FIELDS
     rank = F.struct("has_reply", "fetched_at", "response_id", *fields)
     best = parsed.groupBy("address").agg(F.max(rank).alias("best"))
     has_reply = F.col("best.has_reply")

@@ -69,18 +69,7 @@ def apply_batch(
 
 # --- reply cache -------------------------------------------------------------
 
-_CACHE_FIELDS = [
-    "status",
-    "formatted_address",
-    "lat",
-    "lng",
-    "types",
-    "county",
-    "state",
-    "n_candidates",
-    "carry_county",
-    "carry_state",
-]
+_CACHE_FIELDS = G.REPLY_FIELDS
 
 
 def merge_replies(current: Optional[DataFrame], replies: DataFrame) -> DataFrame:

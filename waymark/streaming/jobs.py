@@ -100,14 +100,6 @@ def start_geocode(lines: DataFrame, resolved: DataFrame, out_root: str, checkpoi
     run_available(writer, checkpoint)
 
 
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Union of the per-batch outputs under ``path`` (empty before the first batch)."""
-    try:
-        return spark.read.parquet(path).drop("batch")
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def geocode_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming geocode of ``detail_lines``; returns the places after all input.
 
