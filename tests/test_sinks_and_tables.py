@@ -119,3 +119,22 @@ def test_page_lookup_merges_captures(spark, scratch):
     dup = spark.createDataFrame([(1, "u"), (1, "u")], "crawl_id long, url string")
     with pytest.raises(ValueError):
         P.assert_unique_key(dup, ["crawl_id", "url"])
+
+
+def test_details_files_round_trip_through_line_scan(spark, scratch):
+    from waymark.operators import details as D
+
+    rows = [
+        (1, "AL", 1, "u1", "Big Ball", "1 A St"),
+        (1, "AL", 2, "u2", "", ""),
+        (1, "AK", 1, "u3", "Ñandú & Co", " 3  B St"),
+        (2, "AK", 1, "u4", "n", "x"),
+    ]
+    df = spark.createDataFrame(rows, "crawl_id long, region string, line_no int, url string, name string, address string")
+    sinks.append_details_files(df, scratch)
+    lines = line_scan(spark, os.path.join(scratch, "region=*", "part-*"))
+    assert {r.region for r in lines.collect()} == {"AL", "AK"}
+    parsed = D.parse_details(lines)
+    got = sorted((r.region, r.url, r.name, r.address) for r in parsed.collect())
+    assert got == sorted((r[1], r[3], r[4], r[5]) for r in rows)
+    assert parsed.filter("malformed").count() == 0
