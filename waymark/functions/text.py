@@ -1,8 +1,7 @@
 """Whitespace rules shared by the harvest and clean steps.
 
-The record files were produced by shell tools, so "blank" means what the shell's
-word splitting and awk's field splitting treat as blank: space, tab and LF.
-Carriage returns and no-break spaces are ordinary characters.
+"Blank" means space, tab and LF only. Carriage returns and no-break spaces are
+ordinary characters and are kept.
 """
 
 from pyspark.sql import Column

@@ -54,8 +54,7 @@ def write_entries_files(entries: DataFrame, path: str) -> None:
 def append_details_files(details: DataFrame, path: str, order: list = None) -> None:
     """Append always-quoted, pipe-delimited records to each region's details folder.
 
-    Inner quotes are not escaped, so a rerun appends every record again, as the
-    harvest always did.
+    Inner quotes are not escaped, and a rerun appends every record again.
     """
     order = order or [c for c in ("crawl_id", "line_no") if c in details.columns]
     line = serialise_details(F.col("url"), F.col("name"), F.col("address")).alias("value")
