@@ -1,7 +1,8 @@
 """Cutting listing and detail pages of the attraction site.
 
-The rules are line based, greedy and case-sensitive. Pages are split on LF only; ``(?d)`` (UNIX_LINES) makes Java's
-``.`` stop at LF and nowhere else, so a CR stays part of a line.
+The rules are line based, greedy and case-sensitive. Pages are split on LF
+only; ``(?d)`` (UNIX_LINES) makes Java's ``.`` stop at LF and nowhere else, so
+a CR stays part of a line.
 """
 
 from pyspark.sql import Column
