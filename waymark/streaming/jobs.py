@@ -24,11 +24,12 @@ from waymark.sources.tables import COLUMNS, read_table, regions_from_table
 DEDUPE_DELAY = "1 day"
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 64) -> DataFrame:
     """Stream the files of stored table ``name``; each new file is new input.
 
-    The path is given as a glob so that a table stored as one file is accepted
-    as well as a folder of part files.
+    A micro-batch takes at most ``files_per_batch`` new files. The path is
+    given as a glob so that a table stored as one file is accepted as well as a
+    folder of part files.
     """
     schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").select(*COLUMNS[name]).schema
     return (
