@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.replies import normalised_address
+from waymark.operators.joins import lookup_join
 
 MATCH_COLUMNS = [
     "source",
@@ -51,7 +52,10 @@ def fuzzy_address_match(parsed: DataFrame, resolved: DataFrame) -> DataFrame:
     by_key = usable.groupBy("_key").agg(
         F.max(F.struct("fetched_at", "response_id", "address", *_FIELDS)).alias("_k")
     )
-    joined = lookup.join(exact, "address", "left").join(by_key, "_key", "left")
+    exact = exact.withColumnRenamed("address", "_e_address")
+    by_key = by_key.withColumnRenamed("_key", "_k_key")
+    joined = lookup_join(lookup, exact, ["address"], ["_e_address"])
+    joined = lookup_join(joined, by_key, ["_key"], ["_k_key"])
     is_exact = F.col("_e_status") == "ok"
     is_key = ~F.coalesce(is_exact, F.lit(False)) & F.col("_k").isNotNull()
     match = F.when(is_exact, F.lit("exact")).when(is_key, F.lit("normalised"))

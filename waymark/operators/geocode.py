@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from waymark.functions.replies import COUNTY_TAG, REPLY_SCHEMA, STATE_TAG, admin_area
 from waymark.operators.carry import carry_forward
+from waymark.operators.joins import lookup_join
 
 PLACE_COLUMNS = [
     "name",
@@ -169,10 +170,10 @@ def resolve_rows(parsed: DataFrame, resolved: DataFrame) -> DataFrame:
         "carry_county",
         "carry_state",
     ]
-    lookup_side = resolved.select(
-        F.lit(True).alias("_lookup"), F.col("address").alias("_key"), *value_cols
+    lookup_side = resolved.select(F.col("address").alias("_rkey"), *value_cols)
+    rows = lookup_join(keyed, lookup_side, ["_key"], ["_rkey"], "left", F.col("_lookup")).drop(
+        "_lookup", "_key", "_rkey"
     )
-    rows = keyed.join(lookup_side, ["_lookup", "_key"], "left").drop("_lookup", "_key")
     reason = (
         F.when(F.col("malformed"), F.lit("malformed_row"))
         .when(F.col("address") == "", F.lit("invalid_address"))
@@ -233,10 +234,10 @@ def needs_call(parsed: DataFrame, geo_responses: DataFrame) -> DataFrame:
     Only whether an address has any non-NULL reply matters here, so the reply
     log is reduced to its answered addresses without parsing any JSON.
     """
-    answered = geo_responses.filter(F.col("response").isNotNull()).select("address").distinct()
+    answered = geo_responses.filter(F.col("response").isNotNull()).select(F.col("address").alias("_answered")).distinct()
     lookup = parsed.filter(~F.col("malformed") & (F.col("address") != ""))
-    flagged = lookup.join(answered.withColumn("answered", F.lit(True)), "address", "left")
-    return flagged.withColumn("needs_call", F.col("answered").isNull()).drop("answered")
+    flagged = lookup_join(lookup, answered, ["address"], ["_answered"])
+    return flagged.withColumn("needs_call", F.col("_answered").isNull()).drop("_answered")
 
 
 def geocode_worklist(parsed: DataFrame, geo_responses: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.markup import link_target
+from waymark.operators.joins import lookup_join
 from waymark.operators.pages import (
     capture_digest,
     stored_digest,
@@ -22,10 +23,13 @@ def attach_details(entries: DataFrame, details: DataFrame) -> DataFrame:
     """Join entries to the chosen detail fields of the same crawl and exact URL.
 
     Entries keep all their columns and gain ``name, address`` ('' on a miss).
-    Both sides are short strings; the join shuffles on ``(crawl_id, url)`` and
-    AQE splits a skewed key if one link is listed very often.
+    Both sides are short strings and both are shuffled on ``(crawl_id, url)``,
+    so adaptive execution can split the key of a link listed very often.
     """
-    joined = entries.join(details, ["crawl_id", "url"], "left")
+    right = details.select(
+        F.col("crawl_id").alias("_crawl"), F.col("url").alias("_url"), "name", "address"
+    )
+    joined = lookup_join(entries, right, ["crawl_id", "url"], ["_crawl", "_url"]).drop("_crawl", "_url")
     return joined.withColumn("name", F.coalesce(F.col("name"), F.lit(""))).withColumn(
         "address", F.coalesce(F.col("address"), F.lit(""))
     )
