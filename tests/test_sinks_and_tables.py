@@ -6,7 +6,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from waymark.operators import geocode as G
 from waymark.operators import pages as P
