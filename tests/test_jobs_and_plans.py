@@ -30,7 +30,7 @@ def test_geocode_job_writes_csv_and_rejects(spark, tables_small, scratch, mode):
     want_rejects = (Q.geocode_rejects if mode == "none" else Q.geocode_rejects_carry)(spark, tables_small)
     assert count_lines(places_path) == want_places.count()
     assert spark.read.parquet(rejects_path).count() == want_rejects.count()
-    sources = {os.path.basename(p) for p in glob.glob(os.path.join(places_path, "source=*"))}
+    sources = set(glob.glob(os.path.join(places_path, "region=*", "file=*")))
     assert len(sources) == want_places.select("source").distinct().count()
     with pytest.raises(ValueError):
         J.geocode_job(spark, lines, replies, tables_small, rejects_path, [tables_small])
@@ -109,3 +109,33 @@ def test_pages_are_cut_before_any_shuffle(spark, tables_small):
 def test_harvest_reads_the_crawl_log_once(spark, tables_small):
     text = plan_text(Q.harvest_details(spark, tables_small))
     assert "crawl_pages" not in text  # both sides read the stored digest
+
+
+def test_stages_run_in_turn_over_files(spark, tables_small, scratch):
+    from waymark.sources.text_files import line_scan
+
+    harvested = J.harvest_job(
+        spark,
+        read_table(spark, tables_small, "crawl_pages"),
+        regions_from_table(spark, tables_small),
+        os.path.join(scratch, "entries"),
+        os.path.join(scratch, "raw"),
+    )
+    raw = line_scan(spark, os.path.join(scratch, "raw", "region=*", "part-*"))
+    assert raw.count() == harvested.count()
+    cleaned = J.clean_job(spark, raw, os.path.join(scratch, "clean"), [os.path.join(scratch, "raw")])
+    assert cleaned.count() == raw.count()
+    lines = line_scan(spark, os.path.join(scratch, "clean", "region=*", "file=*", "part-*"))
+    assert lines.select("source").distinct().count() == cleaned.select("region").distinct().count()
+    places = J.geocode_job(
+        spark,
+        lines,
+        read_table(spark, tables_small, "geo_responses"),
+        os.path.join(scratch, "places"),
+        os.path.join(scratch, "rejects"),
+        [os.path.join(scratch, "clean")],
+    )
+    n_places = places.count()
+    assert n_places > 0
+    assert count_lines(os.path.join(scratch, "places")) == n_places
+    assert n_places + spark.read.parquet(os.path.join(scratch, "rejects")).count() == lines.count()

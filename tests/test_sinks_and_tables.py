@@ -53,27 +53,33 @@ def test_details_append_twice_doubles_and_is_not_escaped(spark, scratch):
     assert sorted(r.value for r in text) == sorted(['"u1"|"The "Big" One"|"1 A St"', '"u2"|"n"|""'] * 2)
 
 
+def label(source):
+    import hashlib
+
+    return f"{source}-{hashlib.sha256(source.encode()).hexdigest()[:8]}"
+
+
 def test_replace_details_leaves_other_files(spark, scratch):
     schema = "source string, region string, line_no int, url string, name string, address string"
     sinks.replace_details_files(
         spark.createDataFrame([("a", "AL", 1, "u", "n", "x"), ("b", "AK", 1, "v", "m", "y")], schema), scratch
     )
     sinks.replace_details_files(spark.createDataFrame([("a", "AL", 1, "u", "n", "new")], schema), scratch)
-    assert read_folder(os.path.join(scratch, "source=a")) == b'"u"|"n"|"new"\n'
-    assert read_folder(os.path.join(scratch, "source=b")) == b'"v"|"m"|"y"\n'
+    assert read_folder(os.path.join(scratch, "region=AL", f"file={label('a')}")) == b'"u"|"n"|"new"\n'
+    assert read_folder(os.path.join(scratch, "region=AK", f"file={label('b')}")) == b'"v"|"m"|"y"\n'
 
 
 def test_places_csv_is_exact_and_refuses_its_input(spark, scratch):
     df = spark.createDataFrame(
-        [("s", 2, "Big Ball", "1 Main St, Springfield, IL, USA", 39.75, -89.625,
+        [("s", "IL", 2, "Big Ball", "1 Main St, Springfield, IL, USA", 39.75, -89.625,
           ["establishment", "point_of_interest"], "Sangamon County", "Illinois", "u1"),
-         ("s", 1, 'Q "x"', "F", 1.0, 2.0, [], None, "", "u0")],
-        "source string, line_no int, name string, formatted_address string, lat double, lng double, "
+         ("s", "IL", 1, 'Q "x"', "F", 1.0, 2.0, [], None, "", "u0")],
+        "source string, region string, line_no int, name string, formatted_address string, lat double, lng double, "
         "types array<string>, county string, state string, url string",
     )
     out = os.path.join(scratch, "places")
     sinks.write_places_csv(df, out, ["/data/in"])
-    assert read_folder(os.path.join(out, "source=s")) == (
+    assert read_folder(os.path.join(out, "region=IL", f"file={label('s')}")) == (
         b'"Q ""x""",F,1.0,2.0,[],,,u0\r\n'
         b"Big Ball,\"1 Main St, Springfield, IL, USA\",39.75,-89.625,\"['establishment', 'point_of_interest']\","
         b"Sangamon County,Illinois,u1\r\n"
@@ -82,6 +88,17 @@ def test_places_csv_is_exact_and_refuses_its_input(spark, scratch):
         sinks.write_places_csv(df, "/data/in/", ["/data/in"])
 
 
+def test_line_scan_numbers_across_part_files(spark, scratch):
+    folder = os.path.join(scratch, "region=AL")
+    os.makedirs(folder)
+    parts = [["a", "b", "c"], ["d"], ["", "f"]]
+    for i, p in enumerate(parts):
+        with open(os.path.join(folder, f"part-{i:05d}.txt"), "w") as f:
+            f.write("\n".join(p) + "\n")
+    got = sorted((r.line_no, r.line, r.region) for r in line_scan(spark, os.path.join(folder, "part-*")).collect())
+    assert got == [(i + 1, l, "AL") for i, l in enumerate(sum(parts, []))]
+
+
 def _replies(spark, rows):
     return spark.createDataFrame(rows, "response_id long, address string, fetched_at timestamp, response string")
 

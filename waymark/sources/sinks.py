@@ -1,11 +1,12 @@
 """File outputs of the jobs.
 
 Text files are the interchange format of the catalogue: one entries file per
-crawl and region, one details file per region or source, one places CSV per
-source. Spark writes each as a folder (``region=AL/part-*``); rows keep their
-order because the data is range-partitioned on the file key and line number
-and sorted within each task, so part files of one folder follow each other in
-name order. Large tables should stay in Parquet with their key columns.
+crawl and region, one details file per region or input file, one places CSV
+per input file. Spark writes each as a folder (``region=AL/part-*``); rows keep
+their order because the data is range-partitioned on the file key and line
+number and sorted within each task, so part files of one folder follow each
+other in name order, and ``line_scan`` reads such a folder back as one file.
+Large tables should stay in Parquet with their key columns.
 """
 
 import os
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from waymark.functions.csvfmt import csv_line, float_text, types_literal
 from waymark.functions.records import serialise_details
+from waymark.sources.text_files import file_label
 
 
 def _ordered(df: DataFrame, keys: list, order: list) -> DataFrame:
@@ -65,16 +67,18 @@ def append_details_files(details: DataFrame, path: str, order: list = None) -> N
 def replace_details_files(cleaned: DataFrame, path: str, file_key: str = "source") -> None:
     """Replace each processed file's records with the cleaned ones, in line order.
 
-    Dynamic partition overwrite replaces only the folders of files present in
-    ``cleaned``; details files that were not processed stay untouched. It also
-    never deletes the folder up front, unlike a static overwrite.
+    Each input file gets the folder ``region=<region>/file=<label>`` (see
+    ``file_label``). Dynamic partition overwrite replaces only the folders of
+    files present in ``cleaned``; details files that were not processed stay
+    untouched, and nothing is deleted up front as a static overwrite would.
     """
     line = serialise_details(F.col("url"), F.col("name"), F.col("address")).alias("value")
-    out = _ordered(cleaned, [file_key], ["line_no"]).select(file_key, line)
+    labelled = cleaned.withColumn("file", file_label(F.col(file_key)))
+    out = _ordered(labelled, ["region", "file"], ["line_no"]).select("region", "file", line)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(file_key)
+        .partitionBy("region", "file")
         .text(path)
     )
 
@@ -99,15 +103,19 @@ def write_places_csv(
     """Headerless places CSV per input file, CRLF line ends, minimal quoting.
 
     Columns: name, formatted_address, lat, lng, types as ``['a', 'b']``, county,
-    state, url. Refuses an output path equal to an input path.
+    state, url. One folder ``region=<region>/file=<label>`` per input file.
+    Refuses an output path equal to an input path.
     """
     refuse_overwrite_of_inputs(path, input_paths)
-    out = _ordered(places, [file_key], ["line_no"]).select(file_key, places_csv_lines(places).alias("value"))
+    labelled = places.withColumn("file", file_label(F.col(file_key)))
+    out = _ordered(labelled, ["region", "file"], ["line_no"]).select(
+        "region", "file", places_csv_lines(places).alias("value")
+    )
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("lineSep", "\r\n")
-        .partitionBy(file_key)
+        .partitionBy("region", "file")
         .text(path)
     )
 

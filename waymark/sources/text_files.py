@@ -1,11 +1,29 @@
 """Reading per-region text files (listing and details files) line by line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Region of a file: "<REGION>_details.txt", "<REGION>.txt", or a "region=<REGION>"
-# folder written by the sinks.
-_REGION_FROM_PATH = r"(?:region=([A-Z]{2})/[^/]*$|/([A-Z]{2})(?:_details)?\.txt$)"
+# Region of a file: a "region=<REGION>" folder written by the sinks, or a file
+# named "<REGION>_details.txt" or "<REGION>.txt".
+_REGION_FOLDER = r"/region=([A-Z]{2})(?:/|$)"
+_REGION_FILE = r"/([A-Z]{2})(?:_details)?\.txt$"
+# A Spark output folder holds one logical file as part files read in name order.
+_PART_FILE = r"/part-[^/]*$"
+
+
+def file_label(source: Column) -> Column:
+    """Short, stable folder name for the output of one input file.
+
+    The input's own name (without extension, folder prefix or an earlier
+    label's hash), cut to 80 characters, plus 8 hex digits of a hash of the
+    full source path, so different files never share a folder and names do not
+    grow from one job to the next.
+    """
+    last = F.regexp_extract(source, r"([^/]+)/?$", 1)
+    last = F.regexp_replace(last, r"^file=", "")
+    last = F.regexp_replace(last, r"\.[A-Za-z0-9]{1,8}$", "")
+    last = F.regexp_replace(last, r"-[0-9a-f]{8}$", "")
+    return F.concat(F.substring(last, 1, 80), F.lit("-"), F.substring(F.sha2(source, 256), 1, 8))
 
 
 def line_scan(spark: SparkSession, path_glob: str) -> DataFrame:
@@ -14,26 +32,37 @@ def line_scan(spark: SparkSession, path_glob: str) -> DataFrame:
     Returns ``source, region, line_no, line``. Files are read whole and split on
     LF only, so a CR stays at the end of its line, blank lines are kept, and an
     unterminated last line is kept while the empty piece after a final LF is
-    not. Each file is one task: text files are the interchange format here, and
-    large data should stay in Parquet with these key columns.
+    not. A folder of ``part-*`` files, as Spark writes one logical file, is one
+    source: its lines are numbered across the parts in name order, each part
+    offset by the line counts of the parts before it (one small window over one
+    row per part). Each file is read by one task; text is the interchange
+    format here, and large data should stay in Parquet with these key columns.
     """
-    raw = spark.read.text(path_glob, wholetext=True).select(
-        F.col("_metadata.file_path").alias("source"), F.col("value")
-    )
-    pieces = raw.select(
-        "source",
-        F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"),
-        F.size(F.split(F.col("value"), "\n")).alias("n_pieces"),
-        F.col("value").endswith("\n").alias("ends_lf"),
-    )
-    kept = pieces.filter(~(F.col("ends_lf") & (F.col("pos") == F.col("n_pieces") - 1)))
+    def read():
+        raw = spark.read.text(path_glob, wholetext=True).select(
+            F.col("_metadata.file_path").alias("path"), F.col("value")
+        )
+        source = F.when(F.col("path").rlike(_PART_FILE), F.regexp_replace("path", _PART_FILE, "")).otherwise(
+            F.col("path")
+        )
+        pieces = F.size(F.split(F.col("value"), "\n"))
+        n_lines = pieces - F.col("value").endswith("\n").cast("int")
+        return raw.select("path", source.alias("source"), "value", n_lines.alias("n_lines"))
+
+    files = read().select("path", "source", "n_lines")
+    before = Window.partitionBy("source").orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("path", F.coalesce(F.sum("n_lines").over(before), F.lit(0)).alias("offset"))
+    lines = read().select(
+        "path", "source", "n_lines", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line")
+    ).filter(F.col("pos") < F.col("n_lines"))
     region = F.coalesce(
-        F.nullif(F.regexp_extract("source", _REGION_FROM_PATH, 1), F.lit("")),
-        F.nullif(F.regexp_extract("source", _REGION_FROM_PATH, 2), F.lit("")),
+        F.nullif(F.regexp_extract("source", _REGION_FOLDER, 1), F.lit("")),
+        F.nullif(F.regexp_extract("source", _REGION_FILE, 1), F.lit("")),
     )
-    return kept.select(
+    numbered = lines.join(offsets, "path")
+    return numbered.select(
         "source",
         region.alias("region"),
-        (F.col("pos") + 1).cast("int").alias("line_no"),
+        (F.col("offset") + F.col("pos") + 1).cast("int").alias("line_no"),
         "line",
     )
