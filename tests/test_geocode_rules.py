@@ -157,6 +157,9 @@ def test_reply_states(spark):
         (9, "newer", later, json.dumps([candidate([state("NS")])])),
         (10, "tie", ts, "[]"),
         (11, "tie", ts, json.dumps([candidate([])])),
+        (12, "numbers", ts, "[1, 2]"),
+        (13, "padded", ts, " \n [ ] \n"),
+        (14, "text", ts, '"just text"'),
     ]
     replies = spark.createDataFrame(rows, "response_id long, address string, fetched_at timestamp, response string")
     got = {r.address: r for r in G.resolved_addresses(replies).collect()}
@@ -169,6 +172,9 @@ def test_reply_states(spark):
     assert (got["newer"].response_id, got["newer"].state) == (9, "NS")
     assert got["tie"].response_id == 11
     assert got["ok"].types == ["establishment"]
+    assert (got["numbers"].status, got["numbers"].n_candidates) == ("incomplete_result", 2)
+    assert (got["padded"].status, got["padded"].n_candidates) == ("no_result", 0)
+    assert (got["text"].status, got["text"].n_candidates) == ("incomplete_result", None)
 
 
 def test_route_addresses_splits_rows(golden):

@@ -62,12 +62,19 @@ def reply_outcome(geo_responses: DataFrame) -> DataFrame:
     n_candidates`` plus ``carry_county, carry_state``: the admin areas a row
     would pass on in carry mode, set whenever the first candidate has
     coordinates, types and components even if it lacks a formatted address.
-    ``json_array_length`` is NULL for invalid JSON and for anything but a list,
-    which is exactly the 'not a list' test.
+    The reply is parsed once. A reply that is not text starting with ``[`` is
+    not a list; otherwise the parsed array gives the length, and only replies
+    the parser rejects (invalid JSON, or a list of non-objects) are measured
+    again with ``json_array_length``, which is NULL for invalid JSON.
     """
     resp = F.col("response")
-    n = F.json_array_length(resp)
-    first = F.get(F.from_json(resp, REPLY_SCHEMA), 0)
+    parsed = F.from_json(resp, REPLY_SCHEMA)
+    n = (
+        F.when(~resp.rlike(r"^[ \t\r\n]*\["), F.lit(None).cast("int"))
+        .when(parsed.isNotNull(), F.size(parsed))
+        .otherwise(F.json_array_length(resp))
+    )
+    first = F.get(parsed, 0)
     lat = first["geometry"]["location"]["lat"]
     lng = first["geometry"]["location"]["lng"]
     comps = first["address_components"]
