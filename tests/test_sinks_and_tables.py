@@ -154,3 +154,17 @@ def test_details_files_round_trip_through_line_scan(spark, scratch):
     got = sorted((r.region, r.url, r.name, r.address) for r in parsed.collect())
     assert got == sorted((r[1], r[3], r[4], r[5]) for r in rows)
     assert parsed.filter("malformed").count() == 0
+
+
+def test_line_scan_keeps_append_order(spark, scratch):
+    import time
+
+    schema = "crawl_id long, region string, line_no int, url string, name string, address string"
+    for run in range(3):
+        df = spark.createDataFrame([(run, "AL", i + 1, f"r{run}-{i}", "n", "a") for i in range(4)], schema)
+        sinks.append_details_files(df, scratch)
+        time.sleep(1.1)
+    lines = line_scan(spark, os.path.join(scratch, "region=AL", "part-*"))
+    got = [r.line for r in lines.orderBy("line_no").collect()]
+    assert got == [f'"r{run}-{i}"|"n"|"a"' for run in range(3) for i in range(4)]
+    assert [r.line_no for r in lines.orderBy("line_no").collect()] == list(range(1, 13))

@@ -9,6 +9,8 @@ _REGION_FOLDER = r"/region=([A-Z]{2})(?:/|$)"
 _REGION_FILE = r"/([A-Z]{2})(?:_details)?\.txt$"
 # A Spark output folder holds one logical file as part files read in name order.
 _PART_FILE = r"/part-[^/]*$"
+# The write job id inside a part file name, "part-00000-<job id>-c000.txt".
+_PART_JOB = r"/part-\d+-(.+?)(?:-c\d+)?(?:\.[^/.]*)*$"
 
 
 def file_label(source: Column) -> Column:
@@ -33,24 +35,33 @@ def line_scan(spark: SparkSession, path_glob: str) -> DataFrame:
     LF only, so a CR stays at the end of its line, blank lines are kept, and an
     unterminated last line is kept while the empty piece after a final LF is
     not. A folder of ``part-*`` files, as Spark writes one logical file, is one
-    source: its lines are numbered across the parts in name order, each part
-    offset by the line counts of the parts before it (one small window over one
-    row per part). Each file is read by one task; text is the interchange
+    source: its lines are numbered across the parts in the order they were
+    written (appends after earlier writes, parts of one write by number), each
+    part offset by the line counts of the parts before it (one small window
+    over one row per part). Each file is read by one task; text is the interchange
     format here, and large data should stay in Parquet with these key columns.
     """
     def read():
         raw = spark.read.text(path_glob, wholetext=True).select(
-            F.col("_metadata.file_path").alias("path"), F.col("value")
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_modification_time").alias("mtime"),
+            F.col("value"),
         )
         source = F.when(F.col("path").rlike(_PART_FILE), F.regexp_replace("path", _PART_FILE, "")).otherwise(
             F.col("path")
         )
         pieces = F.size(F.split(F.col("value"), "\n"))
         n_lines = pieces - F.col("value").endswith("\n").cast("int")
-        return raw.select("path", source.alias("source"), "value", n_lines.alias("n_lines"))
+        return raw.select("path", "mtime", source.alias("source"), "value", n_lines.alias("n_lines"))
 
-    files = read().select("path", "source", "n_lines")
-    before = Window.partitionBy("source").orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    # Parts of one folder are ordered by the write that made them (its earliest
+    # modification time: appends come later), then by part number.
+    files = read().select("path", "mtime", "source", "n_lines")
+    job = F.regexp_extract(F.col("path"), _PART_JOB, 1)
+    files = files.withColumn(
+        "job_time", F.min("mtime").over(Window.partitionBy("source", job))
+    )
+    before = Window.partitionBy("source").orderBy("job_time", "path").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("path", F.coalesce(F.sum("n_lines").over(before), F.lit(0)).alias("offset"))
     lines = read().select(
         "path", "source", "n_lines", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line")
