@@ -164,3 +164,25 @@ def test_harvest_stream_rewrites_only_touched_crawls(spark, scratch):
     assert before and before == after
     every = spark.createDataFrame(CAPTURES[0] + other + CAPTURES[1], PAGE_SCHEMA)
     assert as_set(ST.current_harvest(spark, root, BASE)) == as_set(H.harvest(every, regions, BASE))
+
+
+def test_reply_cache_follows_a_stream_of_replies(spark, scratch):
+    from waymark.plans.stateful import current_snapshot, upsert_replies
+
+    schema = "response_id long, address string, fetched_at timestamp, response string"
+    ok = json.dumps([{"formatted_address": "F", "types": [], "geometry": {"location": {"lat": 1, "lng": 2}},
+                      "address_components": []}])
+    batches = [
+        [(1, "a", hours(1), ok), (2, "b", hours(1), None)],
+        [(3, "a", hours(2), None), (4, "b", hours(3), "[]")],
+        [(5, "c", hours(4), "{}"), (6, "a", hours(5), "[]")],
+    ]
+    src, root, ckpt = (os.path.join(scratch, p) for p in ("in", "cache", "ckpt"))
+    for i, b in enumerate(batches[:2]):
+        drop_file(spark, src, str(i), b, schema)
+    ST.start_table_merge(stream_of(spark, src, schema), root, ckpt, upsert_replies)
+    drop_file(spark, src, "2", batches[2], schema)
+    ST.start_table_merge(stream_of(spark, src, schema), root, ckpt, upsert_replies)
+    got = current_snapshot(spark, root).select(*G.RESOLVED_COLUMNS)
+    want = G.resolved_addresses(spark.createDataFrame([r for b in batches for r in b], schema))
+    assert as_set(got) == as_set(want)

@@ -222,3 +222,21 @@ def harvest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     regions = regions_from_table(spark, tables_dir)
     start_harvest(spark, table_stream(spark, tables_dir, "crawl_pages"), regions, root)
     return current_harvest(spark, root)
+
+
+# --- merged tables -------------------------------------------------------------
+
+
+def start_table_merge(stream: DataFrame, root: str, checkpoint: str, upsert) -> None:
+    """Merge each micro-batch into the batch-merged table at ``root``.
+
+    ``upsert(spark, root, batch_id, batch)`` is ``plans.stateful.upsert_replies``
+    or ``upsert_captures``. The stream's batch id is the table's batch id, so a
+    micro-batch replayed after a failure finds itself in the table's batch log
+    and is not applied twice.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert(batch.sparkSession, root, batch_id, batch)
+
+    run_available(stream.writeStream.foreachBatch(write), checkpoint)
