@@ -44,8 +44,11 @@ def harvest(crawl_pages: DataFrame, regions: DataFrame, base: str) -> DataFrame:
 
 
 def saved_entry_rows(saved_entries: DataFrame, base: str) -> DataFrame:
-    """Entries saved by a stopped run, with their detail URL, as they were saved."""
-    return saved_entries.select(
+    """Entries saved by a stopped run, with their detail URL, as they were saved.
+
+    Rows equal in ``(crawl_id, region, line_no)`` are copies and count once.
+    """
+    return saved_entries.select("crawl_id", "region", "line_no", "entry").distinct().select(
         "crawl_id",
         "region",
         "line_no",

@@ -43,5 +43,5 @@ FROM (
     UNION ALL
     SELECT crawl_id, region, line_no,
            'https://www.oddstops.example/' || string_split(string_split(entry, '<a href="')[-1], '">')[1] AS url, true AS from_saved
-    FROM saved_entries
+    FROM (SELECT DISTINCT crawl_id, region, line_no, entry FROM saved_entries)
 ) e LEFT JOIN detail d ON e.crawl_id = d.crawl_id AND e.url = d.url

@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 # Settings that matter at scale: adaptive execution re-plans joins from actual
 # sizes (broadcasting only what turned out small), coalesces small shuffle
 # partitions and splits skewed ones; streaming state lives in RocksDB, off the
-# JVM heap; timestamps are UTC throughout.
+# JVM heap; checkpoint files of unreferenced data are removed; timestamps are
+# UTC throughout.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -16,6 +17,7 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
