@@ -11,6 +11,7 @@ STATE_TAG = "administrative_area_level_1"
 _COMPONENT = T.StructType(
     [
         T.StructField("long_name", T.StringType()),
+        T.StructField("short_name", T.StringType()),
         T.StructField("types", T.ArrayType(T.StringType())),
     ]
 )
@@ -18,7 +19,7 @@ _COMPONENT = T.StructType(
 _LOCATION = T.StructType([T.StructField("lat", T.DoubleType()), T.StructField("lng", T.DoubleType())])
 
 # Only the fields the geocode step reads. A narrow schema keeps parsing cheap:
-# keys such as place_id or short_name are skipped by the JSON parser.
+# keys such as place_id are skipped by the JSON parser.
 REPLY_SCHEMA = T.ArrayType(
     T.StructType(
         [
@@ -31,14 +32,14 @@ REPLY_SCHEMA = T.ArrayType(
 )
 
 
-def admin_area(components: Column, tag: str) -> Column:
-    """``long_name`` of the last component having a type that contains ``tag``.
+def admin_area(components: Column, tag: str, name: str = "long_name") -> Column:
+    """``long_name`` (or ``name``) of the last component having a type that contains ``tag``.
 
     The test is a substring test, and a later match replaces an earlier one.
     NULL when no component matches.
     """
     tagged = F.filter(components, lambda c: F.exists(c["types"], lambda t: t.contains(tag)))
-    return F.try_element_at(tagged, F.lit(-1))["long_name"]
+    return F.try_element_at(tagged, F.lit(-1))[name]
 
 
 def normalised_address(col: Column) -> Column:

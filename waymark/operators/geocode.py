@@ -50,6 +50,7 @@ REPLY_FIELDS = [
     "n_candidates",
     "carry_county",
     "carry_state",
+    "state_code",
 ]
 
 REASONS = ["malformed_row", "invalid_address", "no_response", "no_result", "incomplete_result"]
@@ -104,6 +105,7 @@ def reply_outcome(geo_responses: DataFrame) -> DataFrame:
         n.alias("n_candidates"),
         F.when(passes_on, county).alias("carry_county"),
         F.when(passes_on, state).alias("carry_state"),
+        F.when(ok, admin_area(comps, STATE_TAG, "short_name")).alias("state_code"),
     )
 
 
@@ -176,6 +178,7 @@ def resolve_rows(parsed: DataFrame, resolved: DataFrame) -> DataFrame:
         "state",
         "carry_county",
         "carry_state",
+        "state_code",
     ]
     lookup_side = resolved.select(F.col("address").alias("_rkey"), *value_cols)
     rows = lookup_join(keyed, lookup_side, ["_key"], ["_rkey"], "left", F.col("_lookup")).drop(
@@ -235,6 +238,27 @@ def run_report(rows: DataFrame) -> DataFrame:
     )
 
 
+def region_state_check(rows: DataFrame) -> DataFrame:
+    """Per listed region: places, places whose reply names a state code, and mismatches.
+
+    A mismatch is a place whose geocoded state's short code differs from the
+    region it was listed under (an address in another state, or a wrong reply).
+    ``mismatch_share`` is mismatches over places with a state code (NULL when
+    there are none). One aggregation over the resolved rows.
+    """
+    place = F.col("reason").isNull()
+    coded = place & F.col("state_code").isNotNull()
+    out = rows.groupBy("region").agg(
+        F.count_if(place).alias("places"),
+        F.count_if(coded).alias("with_state_code"),
+        F.count_if(coded & (F.col("state_code") != F.col("region"))).alias("mismatched"),
+    )
+    return out.withColumn(
+        "mismatch_share",
+        F.when(F.col("with_state_code") > 0, F.col("mismatched") / F.col("with_state_code")),
+    )
+
+
 def needs_call(parsed: DataFrame, geo_responses: DataFrame) -> DataFrame:
     """Parsed rows flagged with ``needs_call``: a lookup address with no stored reply.
 

@@ -138,6 +138,11 @@ def geocode_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.run_report(_rows(spark, tables_dir))
 
 
+def region_state_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listed region: places, and those geocoded into another state."""
+    return G.region_state_check(_rows(spark, tables_dir))
+
+
 def geocode_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses that still need a geocoder call."""
     return G.geocode_worklist(_parsed(spark, tables_dir), _replies(spark, tables_dir))
