@@ -89,3 +89,35 @@ def test_normalised_key(spark):
     df = spark.createDataFrame([("12  Main St., Town,",), ("ÉCOLE rd",)], "a string")
     got = [r.k for r in df.select(normalised_address(F.col("a")).alias("k")).collect()]
     assert got == ["12 MAIN ST TOWN", "ÉCOLE RD"]
+
+
+def test_harvest_changes_agree_with_brute_force(spark):
+    from waymark.operators.changes import harvest_changes
+
+    # Invented harvest rows over four crawls; AK is not harvested in crawl 3.
+    rows = [
+        (1, "AL", 1, "a", "A", "1"), (1, "AL", 2, "b", "B", "2"), (1, "AL", 3, "b", "B", "2"),
+        (2, "AL", 1, "a", "A2", "1"), (2, "AL", 2, "c", "C", "3"),
+        (3, "AL", 1, "a", "A2", "1"), (3, "AL", 2, "b", "B", "2"),
+        (4, "AL", 1, "b", "B", "x"),
+        (1, "AK", 1, "k", "K", "9"), (2, "AK", 1, "k", "K", "9"), (4, "AK", 1, "m", "M", "8"),
+    ]
+    df = spark.createDataFrame(rows, "crawl_id long, region string, line_no int, url string, name string, address string")
+    got = sorted(map(tuple, harvest_changes(df).collect()), key=repr)
+
+    entries = {}
+    for c, r, _, u, n, a in rows:
+        entries.setdefault((r, c), {}).setdefault(u, (n, a))
+    want = []
+    for region in {r for r, _ in entries}:
+        runs = sorted(c for r, c in entries if r == region)
+        for prev, cur in zip(runs, runs[1:]):
+            p, q = entries[(region, prev)], entries[(region, cur)]
+            for u in q.keys() - p.keys():
+                want.append((cur, prev, region, u, "added", q[u][0], q[u][1], None, None))
+            for u in p.keys() - q.keys():
+                want.append((cur, prev, region, u, "removed", None, None, p[u][0], p[u][1]))
+            for u in p.keys() & q.keys():
+                if p[u] != q[u]:
+                    want.append((cur, prev, region, u, "changed", q[u][0], q[u][1], p[u][0], p[u][1]))
+    assert got == sorted(want, key=repr)
