@@ -139,3 +139,12 @@ def test_stages_run_in_turn_over_files(spark, tables_small, scratch):
     assert n_places > 0
     assert count_lines(os.path.join(scratch, "places")) == n_places
     assert n_places + spark.read.parquet(os.path.join(scratch, "rejects")).count() == lines.count()
+
+
+def test_page_lookup_job_writes_a_keyed_table(spark, tables_small, scratch):
+    out = os.path.join(scratch, "lookup")
+    table = J.page_lookup_job(spark, read_table(spark, tables_small, "crawl_pages"), out)
+    want = Q.page_lookup(spark, tables_small)
+    cols = ["crawl_id", "url", "capture_id", "n_captures", "html"]
+    assert sorted(map(tuple, table.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+    assert table.groupBy("crawl_id", "url").count().filter("count > 1").count() == 0
