@@ -5,7 +5,7 @@ the chosen capture is the usable one with the latest ``fetched_at``, then the
 larger ``capture_id``; a NULL body counts as ''.
 
 ``capture_digest`` is the workhorse: it cuts every usable capture where it is
-scanned (name, address and, for listing pages, the entry lines) and only then
+scanned (name, address and, for listing pages, the entries) and only then
 reduces to the chosen capture per ``(crawl_id, url)``. Page bodies therefore
 never cross a shuffle; only short extracted strings do. Every harvest product
 (listing entries, detail fields, worklists) derives from this one aggregate;
@@ -43,8 +43,9 @@ def capture_digest(
     ``region`` is set when the URL is a region's listing URL, ``n_captures``
     counts every capture whatever its status, ``n_usable`` the usable ones, and
     ``chosen`` (NULL when no capture was usable) holds
-    ``fetched_at, capture_id, name, address, lines`` of the chosen capture.
-    ``lines`` are the listing-marker lines of a listing page (NULL for others).
+    ``fetched_at, capture_id, name, address, entries`` of the chosen capture.
+    ``entries`` are a listing page's marker lines already cut down to their
+    entries (NULL for other pages).
 
     The region dimension is tiny and fixed, so its join is a broadcast hash join
     chosen by Spark's size check; the crawl log is never shuffled whole.
@@ -59,7 +60,9 @@ def capture_digest(
         F.col("capture_id"),
         page_name(F.col("html")).alias("name"),
         page_address(F.col("html")).alias("address"),
-        F.when(F.col("region").isNotNull(), listing_lines(F.col("html"), marker)).alias("lines"),
+        F.when(
+            F.col("region").isNotNull(), F.transform(listing_lines(F.col("html"), marker), listing_entry)
+        ).alias("entries"),
     )
     # The cut fields are projected before the reduction and used twice in it,
     # so the optimizer keeps that projection below the map-side sort: the sort
@@ -97,14 +100,13 @@ def listing_entries_from_digest(digest: DataFrame, base: str) -> DataFrame:
     filtered line array is the number.
     """
     pages = digest.filter(F.col("region").isNotNull() & F.col("chosen").isNotNull()).select(
-        "crawl_id", "region", F.posexplode(F.col("chosen.lines")).alias("pos", "line")
+        "crawl_id", "region", F.posexplode(F.col("chosen.entries")).alias("pos", "entry")
     )
-    entry = listing_entry(F.col("line"))
     return pages.select(
         "crawl_id",
         "region",
         (F.col("pos") + 1).cast("int").alias("line_no"),
-        entry.alias("entry"),
+        "entry",
     ).withColumn("url", F.concat(F.lit(base), link_target(F.col("entry"))))
 
 
