@@ -172,14 +172,32 @@ def _replace_crawls(df: DataFrame, path: str) -> None:
     )
 
 
+# A micro-batch names at most this many crawls for partition pruning; beyond
+# it the stored digest is narrowed with a semi join instead.
+MAX_PRUNED_CRAWLS = 1000
+
+
+def _touched_crawls(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows of the crawls a micro-batch touches.
+
+    A micro-batch holds captures of a few crawls, so their ids (checked against
+    ``MAX_PRUNED_CRAWLS``) become a filter on the partition column and only
+    those crawls' folders are read. A batch naming more crawls is narrowed by a
+    semi join, with the same result.
+    """
+    ids = [r.crawl_id for r in batch.select("crawl_id").distinct().limit(MAX_PRUNED_CRAWLS + 1).collect()]
+    if len(ids) <= MAX_PRUNED_CRAWLS:
+        return stored.filter(F.col("crawl_id").isin(ids))
+    return stored.join(batch.select("crawl_id").distinct(), "crawl_id", "left_semi")
+
+
 def harvest_batch(spark: SparkSession, regions: DataFrame, root: str, base: str = SITE_BASE):
     """``foreachBatch`` body: fold the batch into the crawls it touches and rewrite only those.
 
     State (the digest) and output (the harvest rows) are Parquet tables
     partitioned by ``crawl_id``. A batch reads the stored digest of its own
-    crawls only (a semi join on the partition column, pruned at run time),
-    folds its captures in, and replaces those crawls' partitions of both
-    tables. A capture that becomes the chosen one replaces the earlier one, so
+    crawls only (a filter on the partition column), folds its captures in, and
+    replaces those crawls' partitions of both tables. A capture that becomes the chosen one replaces the earlier one, so
     the listing's entries, or the name and address of every entry pointing at
     that page, change with it. A replayed batch folds to the same maxima.
     """
@@ -187,10 +205,9 @@ def harvest_batch(spark: SparkSession, regions: DataFrame, root: str, base: str
 
     def write(batch: DataFrame, batch_id: int) -> None:
         digest = P.capture_digest(batch, regions, base).drop("n_captures", "n_usable")
-        touched = digest.select("crawl_id").distinct()
         stored = _read_or_none(spark, state_path)
         if stored is not None:
-            stored = stored.join(touched, "crawl_id", "left_semi").select("crawl_id", "url", "region", "chosen")
+            stored = _touched_crawls(stored, batch).select("crawl_id", "url", "region", "chosen")
         # Written to the shared checkpoint folder first: the partitions read
         # here are replaced below.
         merged = P.stored_digest(merge_digest(stored, digest))
