@@ -8,6 +8,7 @@ written per batch id, so a replayed batch replaces its own output instead of
 adding to it.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from waymark.operators import geocode as G
 from waymark.operators import harvest as H
 from waymark.operators import pages as P
 from waymark.plans.queries import DETAILS_KEY, SITE_BASE
-from waymark.session import work_dir
+from waymark.session import checkpoint_root, work_dir
 from waymark.sources.tables import COLUMNS, read_table, regions_from_table
 
 # A copy delivered twice carries the same ingested_at as the first, so any
@@ -159,7 +160,7 @@ def harvest_from_digest(digest: DataFrame, base: str = SITE_BASE) -> DataFrame:
 def _read_or_none(spark: SparkSession, path: str):
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException:
         return None
 
 
@@ -197,9 +198,10 @@ def harvest_batch(spark: SparkSession, regions: DataFrame, root: str, base: str
     State (the digest) and output (the harvest rows) are Parquet tables
     partitioned by ``crawl_id``. A batch reads the stored digest of its own
     crawls only (a filter on the partition column), folds its captures in, and
-    replaces those crawls' partitions of both tables. A capture that becomes the chosen one replaces the earlier one, so
-    the listing's entries, or the name and address of every entry pointing at
-    that page, change with it. A replayed batch folds to the same maxima.
+    replaces those crawls' partitions of both tables. A capture that becomes
+    the chosen one replaces the earlier one, so the listing's entries, or the
+    name and address of every entry pointing at that page, change with it. A
+    replayed batch folds to the same maxima.
     """
     state_path, out_path = f"{root}/digest", f"{root}/harvest"
 
@@ -209,8 +211,9 @@ def harvest_batch(spark: SparkSession, regions: DataFrame, root: str, base: str
         if stored is not None:
             stored = _touched_crawls(stored, batch).select("crawl_id", "url", "region", "chosen")
         # Written to the shared checkpoint folder first: the partitions read
-        # here are replaced below.
-        merged = P.stored_digest(merge_digest(stored, digest))
+        # here are replaced below, so the merge must not be recomputed from them.
+        checkpoint_root(spark)
+        merged = merge_digest(stored, digest).checkpoint(eager=True)
         _replace_crawls(merged, state_path)
         _replace_crawls(harvest_from_digest(merged, base), out_path)
 
