@@ -1,4 +1,7 @@
-"""Geocoding one details file in order, in both admin-area modes, and its invariants."""
+"""Geocoding one details file in order, in both admin-area modes, and its invariants.
+
+The details lines and geocoder replies built here are made up for the test.
+"""
 
 import datetime as dt
 import json

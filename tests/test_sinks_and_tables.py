@@ -1,4 +1,7 @@
-"""File outputs read back, text scans, and tables merged batch by batch."""
+"""File outputs read back, text scans, and tables merged batch by batch.
+
+The records, replies and captures here are made up for the test.
+"""
 
 import datetime as dt
 import glob

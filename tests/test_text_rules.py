@@ -1,4 +1,7 @@
-"""Golden cases for the text rules: listing lines, detail pages, dirty records, CSV lines."""
+"""Golden cases for the text rules: listing lines, detail pages, dirty records, CSV lines.
+
+Every page, line and record here is made up for the test, each to exercise one rule.
+"""
 
 import datetime as dt
 
