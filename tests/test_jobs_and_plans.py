@@ -148,3 +148,12 @@ def test_page_lookup_job_writes_a_keyed_table(spark, tables_small, scratch):
     cols = ["crawl_id", "url", "capture_id", "n_captures", "html"]
     assert sorted(map(tuple, table.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
     assert table.groupBy("crawl_id", "url").count().filter("count > 1").count() == 0
+
+
+def test_command_line_runs_a_job(spark, tables_small, scratch):
+    from waymark.__main__ import main
+
+    assert main(["geocode", "--tables", tables_small, "--out", scratch, "--carry"]) == 0
+    assert count_lines(os.path.join(scratch, "places")) == Q.geocode_places_carry(spark, tables_small).count()
+    with pytest.raises(SystemExit):
+        main(["clean", "--tables", tables_small, "--out", tables_small])
