@@ -186,3 +186,17 @@ def test_reply_cache_follows_a_stream_of_replies(spark, scratch):
     got = current_snapshot(spark, root).select(*G.RESOLVED_COLUMNS)
     want = G.resolved_addresses(spark.createDataFrame([r for b in batches for r in b], schema))
     assert as_set(got) == as_set(want)
+
+
+def test_page_lookup_follows_a_stream_of_captures(spark, scratch):
+    from waymark.plans.stateful import current_snapshot, page_lookup_table, upsert_captures
+
+    src, root, ckpt = (os.path.join(scratch, p) for p in ("in", "lookup", "ckpt"))
+    for i, batch in enumerate(CAPTURES[:2]):
+        drop_file(spark, src, str(i), batch, PAGE_SCHEMA)
+    ST.start_table_merge(stream_of(spark, src, PAGE_SCHEMA), root, ckpt, upsert_captures)
+    drop_file(spark, src, "2", CAPTURES[2], PAGE_SCHEMA)
+    ST.start_table_merge(stream_of(spark, src, PAGE_SCHEMA), root, ckpt, upsert_captures)
+    got = page_lookup_table(current_snapshot(spark, root))
+    every = spark.createDataFrame([c for batch in CAPTURES for c in batch], PAGE_SCHEMA)
+    assert as_set(got) == as_set(P.page_lookup(every))
