@@ -11,6 +11,7 @@ The package is a set of plain functions over Spark DataFrames:
 * ``streaming`` -- the same jobs over Structured Streaming sources.
 
 Nothing calls the network: pages and geocoder replies are joined from tables.
+``python -m waymark`` runs the jobs from the command line.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
