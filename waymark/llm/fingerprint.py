@@ -76,10 +76,10 @@ def compare_edits(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     of the edited text and of the next document. NULL texts count as empty; rows
     without a key have no neighbour and are left out.
     """
-    base = add_sketch(docs.select(F.col(key).alias("key"), F.coalesce("text", F.lit("")).alias("text")))
-    own = next_lower(docs, key).join(base, "key")
+    # Both joins read the same shuffle of the texts; sketches are made after it.
+    base = docs.select(F.col(key).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     half = F.floor(F.length("text") / 2).cast("int")
-    own = own.select(
+    own = add_sketch(next_lower(docs, key).join(base, "key")).select(
         "key",
         "next_key",
         F.length("text").cast("long").alias("n_chars"),
@@ -87,17 +87,10 @@ def compare_edits(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         F.substring("text", F.lit(1), F.length("text") - half).alias("head"),
         "sketch",
     )
-    following = base.select(
-        F.col("key").alias("next_key"), F.col("text").alias("next_text"), F.col("sketch").alias("next_sketch")
-    )
-    edited = own.join(following, "next_key").select(
-        "key",
-        "n_chars",
-        "sketch",
-        "next_sketch",
-        F.concat("head", F.substring("next_text", F.lit(1), F.col("half"))).alias("edited"),
-    )
-    compared = add_sketch(edited, "edited", "edited_sketch")
+    following = base.select(F.col("key").alias("next_key"), F.col("text").alias("next_text"))
+    edited = F.concat("head", F.substring("next_text", F.lit(1), F.col("half")))
+    joined = own.join(following, "next_key").withColumn("edited", edited)
+    compared = add_sketch(add_sketch(joined, "edited", "edited_sketch"), "next_text", "next_sketch")
     return compared.select(
         F.col("key").alias(key),
         "n_chars",

@@ -1,10 +1,17 @@
 """Each operator applied to the stored tables of a folder."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waymark.llm.bpe import read_ranks, token_digests
 from waymark.llm.fingerprint import compare_edits
+from waymark.llm.line_dedup import repeated_lines
+from waymark.llm.long_repeats import remove_long_repeats
+from waymark.llm.minhash import near_duplicates
 from waymark.llm.mixing import plan_mix
+from waymark.llm.quality import judge_quality
 from waymark.llm.sharding import shard_of, shard_records
 from waymark.llm.text import word_count
 from waymark.llm.url_filter import judge_pages
@@ -51,3 +58,38 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shard_records(docs, "doc_id", [1] * SHARDS).select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to, and the one kept of each."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def tokenised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and hash of every document's token ids, and the hash of what they decode to.
+
+    The vocabulary is the 50k byte-level one in the folder ``TOKENIZER_DIR``.
+    """
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return token_digests(read_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
+
+
+def judged_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether it passes."""
+    return judge_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def documents_with_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The line numbers, from 0, that fuzzy line deduplication removes from each document."""
+    docs = read_table(spark, tables_dir, "documents")
+    removed = repeated_lines(docs).groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
+    rows = docs.select("doc_id").join(removed, F.col("doc_id") == F.col("doc"), "left")
+    lines = F.coalesce("removed_lines", F.array().cast("array<bigint>"))
+    return rows.select("doc_id", F.size(lines).alias("n_removed"), lines.alias("removed_lines"))
+
+
+def documents_without_long_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What removing all repeated 400-byte passages takes from every document."""
+    kept = remove_long_repeats(read_table(spark, tables_dir, "documents"))
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
