@@ -200,3 +200,18 @@ def test_cleaning_keeps_every_input_row(spark, tables_small):
     )
     assert bad.count() == 0
     assert report.agg(F.sum("input_rows")).first()[0] == distinct_keys
+
+
+def test_replies_are_read_strictly_and_the_first_candidate_by_itself(spark):
+    # Invented replies: text after the list, single quotes, and something else than an object in second place.
+    good = (
+        '{"formatted_address": "1 A St", "types": ["t"], "geometry": {"location": {"lat": 1.5, "lng": -2}},'
+        ' "address_components": []}'
+    )
+    replies = {f"[{good}] x": "incomplete_result", f"[{good}]".replace('"', "'"): "incomplete_result"}
+    replies |= {f"[{good}, 3]": "ok", f'[{good}, "x"]': "ok", f"[{good}], []": "incomplete_result", " [ ] ": "no_result"}
+    rows = [(str(i), i, None, text) for i, text in enumerate(replies)]
+    calls = spark.createDataFrame(rows, "address string, response_id long, fetched_at timestamp, response string")
+    found = G.reply_outcome(calls).orderBy("response_id").collect()
+    assert [r.status for r in found] == list(replies.values())
+    assert found[2].lat == 1.5 and found[2].lng == -2.0 and found[2].n_candidates == 2

@@ -200,3 +200,28 @@ def test_page_lookup_follows_a_stream_of_captures(spark, scratch):
     got = page_lookup_table(current_snapshot(spark, root))
     every = spark.createDataFrame([c for batch in CAPTURES for c in batch], PAGE_SCHEMA)
     assert as_set(got) == as_set(P.page_lookup(every))
+
+
+def test_a_line_is_kept_however_late_its_file_comes(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "ckpt"))
+    rows = [("/d/r1/AL_details.txt", "AL", n, f'"u{n}"|"N"|"{n} A St"', hours(100 * (5 - n))) for n in range(5)]
+    for n, row in enumerate(rows):
+        drop_file(spark, src, str(n), [row], LINE_SCHEMA)
+    ST.start_clean(stream_of(spark, src, LINE_SCHEMA), out, ckpt)
+    assert [r.line_no for r in spark.read.parquet(out).orderBy("line_no").collect()] == [0, 1, 2, 3, 4]
+
+
+def test_a_listing_recaptured_without_entries_leaves_no_rows(spark, scratch):
+    base = "https://site.example/"
+    regions = spark.createDataFrame([("AL", 1)], "region string, region_no int")
+    url = P.listing_requests(regions, base).first().url
+    # Invented listing pages: one with an entry, then one without.
+    full = '<li><span> <a href="/story/1">One</a></span></li>'
+    src = os.path.join(scratch, "in")
+    drop_file(spark, src, "0", [(1, 7, url, hours(0), 200, full)], PAGE_SCHEMA)
+    ST.start_harvest(spark, stream_of(spark, src, PAGE_SCHEMA), regions, scratch, base)
+    before = ST.current_harvest(spark, scratch, base)
+    assert before.count() == 1 and before.schema["crawl_id"].dataType.simpleString() == "bigint"
+    drop_file(spark, src, "1", [(2, 7, url, hours(1), 200, "<p>nothing here</p>")], PAGE_SCHEMA)
+    ST.start_harvest(spark, stream_of(spark, src, PAGE_SCHEMA), regions, scratch, base)
+    assert ST.current_harvest(spark, scratch, base).count() == 0

@@ -49,6 +49,7 @@ def fuzzy_address_match(parsed: DataFrame, resolved: DataFrame) -> DataFrame:
         "address", *[F.col(f).alias(f"_e_{f}") for f in _FIELDS]
     )
     usable = resolved.filter(F.col("status") == "ok").withColumn("_key", normalised_address(F.col("address")))
+    usable = usable.filter(F.col("_key") != "")  # blank or only punctuation says nothing
     by_key = usable.groupBy("_key").agg(
         F.max(F.struct("fetched_at", "response_id", "address", *_FIELDS)).alias("_k")
     )

@@ -63,19 +63,17 @@ def reply_outcome(geo_responses: DataFrame) -> DataFrame:
     n_candidates`` plus ``carry_county, carry_state``: the admin areas a row
     would pass on in carry mode, set whenever the first candidate has
     coordinates, types and components even if it lacks a formatted address.
-    The reply is parsed once. A reply that is not text starting with ``[`` is
-    not a list; otherwise the parsed array gives the length, and only replies
-    the parser rejects (invalid JSON, or a list of non-objects) are measured
-    again with ``json_array_length``, which is NULL for invalid JSON.
+    A reply has to be one JSON list as a whole: text after it or single quotes make
+    it invalid. It is parsed inside a list of its own, which such text would break.
+    The first candidate is then read by itself, whatever stands after it.
     """
     resp = F.col("response")
-    parsed = F.from_json(resp, REPLY_SCHEMA)
-    n = (
-        F.when(~resp.rlike(r"^[ \t\r\n]*\["), F.lit(None).cast("int"))
-        .when(parsed.isNotNull(), F.size(parsed))
-        .otherwise(F.json_array_length(resp))
-    )
-    first = F.get(parsed, 0)
+    calls = geo_responses.withColumn("_json", F.try_parse_json(F.concat(F.lit("["), resp, F.lit("]"))))
+    alone = F.size(F.try_variant_get("_json", "$", "array<variant>")) == 1
+    calls = calls.withColumn("_list", F.when(alone, F.try_variant_get("_json", "$[0]", "array<variant>")))
+    calls = calls.withColumn("_first", F.from_json(F.to_json(F.get("_list", F.lit(0))), REPLY_SCHEMA.elementType))
+    n = F.when(F.col("_list").isNotNull(), F.size("_list"))
+    first = F.col("_first")
     lat = first["geometry"]["location"]["lat"]
     lng = first["geometry"]["location"]["lng"]
     comps = first["address_components"]
@@ -90,7 +88,7 @@ def reply_outcome(geo_responses: DataFrame) -> DataFrame:
     ok = status == "ok"
     county = admin_area(comps, COUNTY_TAG)
     state = admin_area(comps, STATE_TAG)
-    return geo_responses.select(
+    return calls.select(
         "address",
         "response_id",
         "fetched_at",
@@ -279,7 +277,7 @@ def geocode_worklist(parsed: DataFrame, geo_responses: DataFrame) -> DataFrame:
     """
     lookup = parsed.filter(~F.col("malformed") & (F.col("address") != ""))
     per_region = lookup.groupBy("address", "region").agg(F.count(F.lit(1)).alias("n"))
-    answered = geo_responses.filter(F.col("response").isNotNull()).select("address")
+    answered = geo_responses.filter(F.col("response").isNotNull()).select("address").distinct()
     missing = per_region.join(answered, "address", "left_anti")
     return missing.groupBy("address").agg(
         F.sum("n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("regions")
@@ -293,7 +291,7 @@ def call_estimate(parsed: DataFrame, geo_responses: DataFrame, rsd: float = 0.01
     a fixed size, so the estimate needs no shuffle of distinct address pairs.
     Every region with an input row is reported, with 0 when nothing is missing.
     """
-    flagged = needs_call(parsed, geo_responses)
+    flagged = needs_call(parsed.select("address", "region", "malformed").distinct(), geo_responses)
     regions = parsed.select("region").distinct()
     est = flagged.groupBy("region").agg(
         F.approx_count_distinct(F.when(F.col("needs_call"), F.col("address")), rsd).alias("n")

@@ -110,7 +110,7 @@ def crawl_worklist(crawl_pages: DataFrame, regions: DataFrame, base: str) -> Dat
     The listing URLs of a crawl come from a scalar subquery over the fixed
     region dimension, exploded per crawl: a generator, not a cross join.
     """
-    digest = stored_digest(capture_digest(crawl_pages, regions, base))
+    digest = stored_digest(capture_digest(crawl_pages, regions, base, details=False))
     crawls = digest.select("crawl_id").distinct()
     region_urls = listing_requests(regions, base).select(F.collect_list("url")).scalar()
     listing = crawls.select("crawl_id", F.explode(region_urls).alias("url"), F.lit("listing").alias("kind"))

@@ -35,7 +35,12 @@ def listing_requests(regions: DataFrame, base: str) -> DataFrame:
 
 
 def capture_digest(
-    crawl_pages: DataFrame, regions: DataFrame, base: str, marker: str = LISTING_MARKER
+    crawl_pages: DataFrame,
+    regions: DataFrame,
+    base: str,
+    marker: str = LISTING_MARKER,
+    details: bool = True,
+    only_listings: bool = False,
 ) -> DataFrame:
     """One row per ``(crawl_id, url)`` of the crawl log.
 
@@ -47,19 +52,25 @@ def capture_digest(
     ``entries`` are a listing page's marker lines already cut down to their
     entries (NULL for other pages).
 
+    Without ``details``, names and addresses are not cut from the pages and stay NULL.
+    With ``only_listings``, just the usable captures of listing pages are read.
+
     The region dimension is tiny and fixed, so its join is a broadcast hash join
     chosen by Spark's size check; the crawl log is never shuffled whole.
     """
     requests = listing_requests(regions, base).select("url", "region")
     caps = crawl_pages.select("crawl_id", "url", "capture_id", "fetched_at", "http_status", "html").join(
-        requests, "url", "left"
+        requests, "url", "inner" if only_listings else "left"
     )
+    if only_listings:
+        caps = caps.filter(F.col("http_status") == OK_STATUS)
+    nothing = F.lit(None).cast("string")
     usable = F.col("http_status") == OK_STATUS
     cut = F.struct(
         F.col("fetched_at"),
         F.col("capture_id"),
-        page_name(F.col("html")).alias("name"),
-        page_address(F.col("html")).alias("address"),
+        (page_name(F.col("html")) if details else nothing).alias("name"),
+        (page_address(F.col("html")) if details else nothing).alias("address"),
         F.when(
             F.col("region").isNotNull(), F.transform(listing_lines(F.col("html"), marker), listing_entry)
         ).alias("entries"),

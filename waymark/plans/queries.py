@@ -49,7 +49,8 @@ def page_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listing_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbered entries of every region's chosen listing page, per crawl."""
-    digest = P.capture_digest(_pages(spark, tables_dir), regions_from_table(spark, tables_dir), SITE_BASE)
+    pages, regions = _pages(spark, tables_dir), regions_from_table(spark, tables_dir)
+    digest = P.capture_digest(pages, regions, SITE_BASE, details=False, only_listings=True)
     return P.listing_entries_from_digest(digest, SITE_BASE)
 
 

@@ -14,18 +14,17 @@ _PART_JOB = r"/part-\d+-(.+?)(?:-c\d+)?(?:\.[^/.]*)*$"
 
 
 def file_label(source: Column) -> Column:
-    """Short, stable folder name for the output of one input file.
+    """Stable folder name for the output of one input file.
 
-    The input's own name (without extension, folder prefix or an earlier
-    label's hash), cut to 80 characters, plus 8 hex digits of a hash of the
-    full source path, so different files never share a folder and names do not
-    grow from one job to the next.
+    The start of the input's own name (without extension, folder prefix or an
+    earlier label's hash), and the SHA-256 of the full source path, so different
+    files never share a folder and names do not grow from one job to the next.
     """
     last = F.regexp_extract(source, r"([^/]+)/?$", 1)
     last = F.regexp_replace(last, r"^file=", "")
     last = F.regexp_replace(last, r"\.[A-Za-z0-9]{1,8}$", "")
-    last = F.regexp_replace(last, r"-[0-9a-f]{8}$", "")
-    return F.concat(F.substring(last, 1, 80), F.lit("-"), F.substring(F.sha2(source, 256), 1, 8))
+    last = F.regexp_replace(last, r"-[0-9a-f]{64}$", "")
+    return F.concat(F.substring(last, 1, 80), F.lit("-"), F.sha2(source, 256))
 
 
 def line_scan(spark: SparkSession, path_glob: str) -> DataFrame:

@@ -20,10 +20,6 @@ from waymark.plans.queries import DETAILS_KEY, SITE_BASE
 from waymark.session import checkpoint_root, work_dir
 from waymark.sources.tables import COLUMNS, read_table, regions_from_table
 
-# A copy delivered twice carries the same ingested_at as the first, so any
-# delay removes it; the delay bounds how long a key stays in the state store.
-DEDUPE_DELAY = "1 day"
-
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 64) -> DataFrame:
     """Stream the files of stored table ``name``; each new file is new input.
@@ -40,17 +36,13 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batc
     )
 
 
-def distinct_arrivals(lines: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Drop a second delivery of the same ``(source, line_no)``.
+def distinct_arrivals(lines: DataFrame) -> DataFrame:
+    """Drop a second delivery of the same ``(source, line_no)``, however late it comes.
 
-    State per key lives until the watermark on ``ingested_at`` passes it by
-    ``delay``; lines arrive in ``ingested_at`` order, late lines included.
+    Files may arrive in any order, so no line is dropped for its age. The state store
+    keeps every key, on the executors' disks rather than in their memory.
     """
-    return (
-        lines.withWatermark("ingested_at", delay)
-        .dropDuplicatesWithinWatermark(["source", "line_no"])
-        .select(*D.LINE_COLUMNS)
-    )
+    return lines.dropDuplicates(["source", "line_no"]).select(*D.LINE_COLUMNS)
 
 
 def run_available(writer, checkpoint: str) -> None:
@@ -64,9 +56,9 @@ def run_available(writer, checkpoint: str) -> None:
 # --- clean -------------------------------------------------------------------
 
 
-def clean_lines_stream(lines: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
+def clean_lines_stream(lines: DataFrame) -> DataFrame:
     """Cleaned records of arriving details lines, each ``(source, line_no)`` once."""
-    return D.clean_details(distinct_arrivals(lines, delay))
+    return D.clean_details(distinct_arrivals(lines))
 
 
 def start_clean(lines: DataFrame, out_path: str, checkpoint: str) -> None:
@@ -157,11 +149,14 @@ def harvest_from_digest(digest: DataFrame, base: str = SITE_BASE) -> DataFrame:
     return out.select("crawl_id", "region", "line_no", "url", "name", "address")
 
 
-def _read_or_none(spark: SparkSession, path: str):
+def _read_or_none(spark: SparkSession, path: str, schema):
+    """The table at ``path``, or None before its first batch; any other failure to read it is raised."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def _replace_crawls(df: DataFrame, path: str) -> None:
@@ -173,32 +168,26 @@ def _replace_crawls(df: DataFrame, path: str) -> None:
     )
 
 
-# A micro-batch names at most this many crawls for partition pruning; beyond
-# it the stored digest is narrowed with a semi join instead.
-MAX_PRUNED_CRAWLS = 1000
+def _touched_crawls(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows of the crawls that a micro-batch touches."""
+    return stored.join(batch.select("crawl_id").distinct(), "crawl_id", "left_semi")
 
 
-def _touched_crawls(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows of the crawls a micro-batch touches.
+def _with_empty_crawls(rows: DataFrame, digest: DataFrame) -> DataFrame:
+    """``rows`` with a row without region for every crawl of ``digest``.
 
-    A micro-batch holds captures of a few crawls, so their ids (checked against
-    ``MAX_PRUNED_CRAWLS``) become a filter on the partition column and only
-    those crawls' folders are read. A batch naming more crawls is narrowed by a
-    semi join, with the same result.
+    It makes the overwrite replace a crawl's folder also when no entry is left.
     """
-    ids = [r.crawl_id for r in batch.select("crawl_id").distinct().limit(MAX_PRUNED_CRAWLS + 1).collect()]
-    if len(ids) <= MAX_PRUNED_CRAWLS:
-        return stored.filter(F.col("crawl_id").isin(ids))
-    return stored.join(batch.select("crawl_id").distinct(), "crawl_id", "left_semi")
+    names = [F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in rows.columns if c != "crawl_id"]
+    return rows.unionByName(digest.select("crawl_id").distinct().select("crawl_id", *names))
 
 
 def harvest_batch(spark: SparkSession, regions: DataFrame, root: str, base: str = SITE_BASE):
     """``foreachBatch`` body: fold the batch into the crawls it touches and rewrite only those.
 
     State (the digest) and output (the harvest rows) are Parquet tables
-    partitioned by ``crawl_id``. A batch reads the stored digest of its own
-    crawls only (a filter on the partition column), folds its captures in, and
-    replaces those crawls' partitions of both tables. A capture that becomes
+    partitioned by ``crawl_id``. A batch folds its captures into the stored digest
+    of its own crawls and replaces those crawls' partitions of both tables. A capture that becomes
     the chosen one replaces the earlier one, so the listing's entries, or the
     name and address of every entry pointing at that page, change with it. A
     replayed batch folds to the same maxima.
@@ -207,7 +196,7 @@ def harvest_batch(spark: SparkSession, regions: DataFrame, root: str, base: str
 
     def write(batch: DataFrame, batch_id: int) -> None:
         digest = P.capture_digest(batch, regions, base).drop("n_captures", "n_usable")
-        stored = _read_or_none(spark, state_path)
+        stored = _read_or_none(spark, state_path, digest.schema)
         if stored is not None:
             stored = _touched_crawls(stored, batch).select("crawl_id", "url", "region", "chosen")
         # Written to the shared checkpoint folder first: the partitions read
@@ -215,7 +204,7 @@ def harvest_batch(spark: SparkSession, regions: DataFrame, root: str, base: str
         checkpoint_root(spark)
         merged = merge_digest(stored, digest).checkpoint(eager=True)
         _replace_crawls(merged, state_path)
-        _replace_crawls(harvest_from_digest(merged, base), out_path)
+        _replace_crawls(_with_empty_crawls(harvest_from_digest(merged, base), merged), out_path)
 
     return write
 
@@ -230,10 +219,10 @@ def start_harvest(
 
 def current_harvest(spark: SparkSession, root: str, base: str = SITE_BASE) -> DataFrame:
     """The harvest rows kept by the stream at ``root`` (empty before its first batch)."""
-    out = _read_or_none(spark, f"{root}/harvest")
+    out = _read_or_none(spark, f"{root}/harvest", HARVEST_SCHEMA)
     if out is None:
         return spark.createDataFrame([], HARVEST_SCHEMA)
-    return out.select("crawl_id", "region", "line_no", "url", "name", "address")
+    return out.filter("region is not null").select("crawl_id", "region", "line_no", "url", "name", "address")
 
 
 def harvest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
