@@ -59,7 +59,7 @@ def test_details_append_twice_doubles_and_is_not_escaped(spark, scratch):
 def label(source):
     import hashlib
 
-    return f"{source}-{hashlib.sha256(source.encode()).hexdigest()[:8]}"
+    return f"{source}-{hashlib.sha256(source.encode()).hexdigest()}"
 
 
 def test_replace_details_leaves_other_files(spark, scratch):
