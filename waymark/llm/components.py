@@ -3,7 +3,7 @@
 from typing import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.llm.storage import pin
@@ -49,25 +49,35 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], shared: int = 1) -> DataFrame:
+def link_buckets(
+    members: DataFrame,
+    confirm: Callable[[DataFrame], DataFrame],
+    shared: int = 1,
+    possible: Callable[[Column, Column], Column] = lambda a, b: F.lit(True),
+) -> DataFrame:
     """Links ``a``, ``b`` that join everything alike among the candidates in common buckets.
 
-    ``members`` has ``bucket`` and ``id``; ``confirm`` keeps the true links of a table of pairs.
-    Each member is first compared with the least one of its bucket only. Pairs that
-    this leaves in different components, and that share at least ``shared`` buckets,
-    are then compared one by one. So a large group of copies doesn't meet in all
-    pairs, and no link between two components is missed.
+    ``members`` has ``bucket``, ``id`` and any columns that ``possible`` compares to rule out
+    pairs at once; ``confirm`` keeps the true links of a table of pairs. Each member is
+    first compared with the least one of its bucket only. Pairs that this leaves in
+    different components, and that share at least ``shared`` buckets, are then compared
+    one by one. So a large group of copies doesn't meet in all pairs, and no link
+    between two components is missed.
     """
-    first = members.groupBy("bucket").agg(F.min("id").alias("a")).withColumnRenamed("bucket", "_bucket")
-    first = lookup_join(members, first, ["bucket"], ["_bucket"], "inner").filter("a <> id")
-    first = pin(first.select("a", F.col("id").alias("b")).distinct())
+    about = F.struct("id", *[c for c in members.columns if c not in ("bucket", "id")])
+    members = members.select("bucket", "id", about.alias("member"))
+    first = members.groupBy("bucket").agg(F.min("member").alias("least")).withColumnRenamed("bucket", "_bucket")
+    first = lookup_join(members, first, ["bucket"], ["_bucket"], "inner").filter("least.id <> id")
+    first = first.filter(possible(F.col("least"), F.col("member")))
+    first = pin(first.select(F.col("least.id").alias("a"), F.col("id").alias("b")).distinct())
     links = pin(confirm(first))
     groups = connected_components(links).toDF("_id", "component")
     placed = members.join(groups, F.col("id") == F.col("_id"), "left")
-    placed = placed.select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    placed = placed.select("bucket", "id", "member", F.coalesce("component", "id").alias("component"))
     split = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("open")).filter("open")
-    placed = pin(placed.join(split, "bucket").select("bucket", "id", "component"))
-    left, right = placed.toDF("bucket", "a", "group_a"), placed.toDF("bucket", "b", "group_b")
-    apart = left.join(right, "bucket").filter("a < b and group_a <> group_b").groupBy("a", "b").count()
+    placed = pin(placed.join(split, "bucket").select("bucket", "id", "member", "component"))
+    left, right = placed.toDF("bucket", "a", "left", "group_a"), placed.toDF("bucket", "b", "right", "group_b")
+    apart = left.join(right, "bucket").filter("a < b and group_a <> group_b")
+    apart = apart.filter(possible(F.col("left"), F.col("right"))).groupBy("a", "b").count()
     rest = apart.filter(F.col("count") >= shared).select("a", "b").join(first, ["a", "b"], "left_anti")
     return links.union(confirm(rest))

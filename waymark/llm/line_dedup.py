@@ -6,7 +6,7 @@ from typing import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.llm.components import connected_components, link_buckets
@@ -17,6 +17,7 @@ from waymark.operators.joins import lookup_join
 # Shorter lines say too little to be copies of each other.
 MIN_WORDS = 5
 EDIT_SIMILARITY = 0.9
+HASH_DISTANCE = 3
 # Hashes that differ in up to 3 bits agree in at least 2 of these 5 blocks of bits.
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 
@@ -29,6 +30,31 @@ def split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return lists.flatten(), row, np.arange(len(row)) - offsets[row]
 
 
+def sim_hashes(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """SimHashes of lines of ``counts`` words each: every bit as most of the line's distinct words have it.
+
+    A word counts once a line, or else a separator between the cells of a table would
+    decide every bit.
+    """
+    bits = np.uint64(len(counts).bit_length())
+    line = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
+    packed = np.sort((line << (np.uint64(64) - bits)) | (words >> bits))
+    packed = packed[np.append(True, packed[1:] != packed[:-1])]
+    line, words = (packed >> (np.uint64(64) - bits)).astype(np.int64), mix(packed << bits)
+    counts = np.bincount(line).astype(np.uint64)
+    starts = np.searchsorted(line, np.arange(len(counts)))
+    # Each addition counts several bits at once, in lanes wide enough for the longest line.
+    width = next(w for w in (8, 16, 32, 64) if int(counts.max()) >> w == 0)
+    ones = np.uint64(sum(1 << at for at in range(0, 64, width)))
+    similar = np.zeros(len(counts), np.uint64)
+    for shift in range(width):
+        sums = np.add.reduceat((words >> np.uint64(shift)) & ones, starts)
+        for lane in range(0, 64, width):
+            count = (sums >> np.uint64(lane)) & np.uint64((1 << width) - 1)
+            similar |= (2 * count > counts).astype(np.uint64) << np.uint64(lane + shift)
+    return similar
+
+
 def line_hashes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions of the lines that are long enough, a hash of their words in order, and their SimHash.
 
@@ -44,11 +70,7 @@ def line_hashes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts = np.cumsum(counts) - counts
     place = (np.arange(len(words)) - np.repeat(starts, counts)).astype(np.uint64)
     ident = mix(np.add.reduceat(mix(words + place * np.uint64(0x9E3779B97F4A7C15)), starts))
-    similar = np.zeros(len(counts), np.uint64)
-    for bit in range(64):
-        ones = np.add.reduceat(((words >> np.uint64(bit)) & np.uint64(1)).astype(np.int32), starts)
-        similar |= (2 * ones > counts).astype(np.uint64) << np.uint64(bit)
-    return long_enough, ident.view(np.int64), similar.view(np.int64)
+    return long_enough, ident.view(np.int64), sim_hashes(words, counts).view(np.int64)
 
 
 def find_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,12 +81,19 @@ def find_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["doc", "line_no", "id", "simhash"])
 
 
-def line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lines, _, _ = split_lines(batch["text"])
-        chosen, ident, _ = line_hashes(lines)
-        texts = pc.utf8_lower(lines.take(pa.array(chosen))).cast(pa.string())
-        yield pa.RecordBatch.from_arrays([pa.array(ident), texts], ["id", "text"])
+def line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``id`` and lower-cased ``text`` of the lines at the ``places`` ``id``, ``doc`` and ``line_no``."""
+    wanted = places.groupBy("doc").agg(F.collect_list(F.struct("id", "line_no")).alias("wanted"))
+    # The outer transform names the lines, so that a text is split once for all its places.
+    pick = lambda lines: F.transform(
+        "wanted", lambda w: F.struct(w["id"].alias("id"), F.lower(F.get(lines, w["line_no"].cast("int"))).alias("text"))
+    )
+    found = F.flatten(F.transform(F.array(F.split("text", "\n")), pick))
+    return docs.join(wanted, "doc").select(F.inline(found))
+
+
+def hashes_near(a: Column, b: Column) -> Column:
+    return F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= HASH_DISTANCE
 
 
 def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -93,13 +122,12 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     keys = [
         F.lit(i << 26) + F.shiftleft(part(*a), 13) + part(*b) for i, (a, b) in enumerate(combinations(BLOCKS, 2))
     ]
-    members = distinct.select("id", F.explode(F.array(*keys)).alias("bucket"))
+    members = distinct.select("id", "simhash", F.explode(F.array(*keys)).alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1").toDF("_bucket", "size")
-    hashes = lookup_join(members, shared, ["bucket"], ["_bucket"], "inner").select("bucket", "id")
-    members = pin(hashes)
-    texts = given.select("text").mapInArrow(line_texts, "id bigint, text string")
-    texts = pin(texts.join(members.select("id").distinct(), "id").groupBy("id").agg(F.min("text").alias("text")))
-    groups = connected_components(link_buckets(members, lambda pairs: alike(pairs, texts)))
+    members = pin(lookup_join(members, shared, ["bucket"], ["_bucket"], "inner").select("bucket", "id", "simhash"))
+    places = distinct.join(members.select("id").distinct(), "id").select("id", "first.doc", "first.line_no")
+    texts = pin(line_texts(given, places))
+    groups = connected_components(link_buckets(members, lambda pairs: alike(pairs, texts), possible=hashes_near))
 
     grouped = distinct.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("lines")).filter("lines > 1")
