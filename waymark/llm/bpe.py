@@ -8,7 +8,7 @@ in strings as the characters of the same number, 0 as number 256.
 import base64
 import re
 from itertools import chain
-from typing import Iterator
+from typing import Iterable, Iterator
 
 import duckdb
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Texts are handled in slices of about so many characters, and distinct words in such groups.
 SLICE_CHARS = 2_000_000
-WORD_GROUP = 20_000
+WORD_GROUP = 50_000
 KEPT_CHUNKS = 600_000
 LONG_WORD = 64
 WIDE_SPACE = re.compile(r"\s\s")
@@ -93,15 +93,15 @@ FROM (SELECT *, max(step) OVER (PARTITION BY word) AS last_step FROM tokens)
 WHERE step = last_step GROUP BY word
 """
 
-# The rows are sorted once for all texts; the single thread adds them up in that order.
+# All pieces by id. Each text's pieces are picked from that list and put together in order.
+PIECES = """
+CREATE TABLE pieces AS
+SELECT list(piece ORDER BY place) AS piece
+FROM range((SELECT max(id) + 1 FROM vocab)) p(place) LEFT JOIN vocab ON id = place
+"""
 DECODE = """
-SELECT row, string_agg(piece, '') AS piece
-FROM (
-    SELECT row, piece
-    FROM (SELECT row, unnest(ids) AS id, generate_subscripts(ids, 1) AS pos FROM encoded) JOIN vocab USING (id)
-    ORDER BY (row << 32) | pos
-)
-GROUP BY row
+SELECT row, array_to_string(list_select(piece, list_transform(ids, lambda i: greatest(i + 1, 0))), '')
+FROM encoded, pieces WHERE len(ids) > 0
 """
 
 
@@ -125,23 +125,41 @@ def connect(ranks: dict[bytes, int], with_merges: bool) -> duckdb.DuckDBPyConnec
     vocab = pa.table({"id": list(ranks.values()), "piece": [as_text(p) for p in ranks]})
     con.register("given", vocab)
     con.execute("CREATE TABLE vocab AS SELECT id::INTEGER AS id, piece FROM given")
-    if with_merges:
-        con.execute(MERGES)
+    con.execute(MERGES if with_merges else PIECES)
     return con
 
 
+class IdLists:
+    """The token ids of many strings, in flat arrays."""
+
+    def __init__(self):
+        self.index: dict[str, int] = {}
+        self.sizes, self.ids = np.empty(0, np.int64), np.empty(0, np.int32)
+
+    def add(self, names: list[str], sizes: np.ndarray, ids: np.ndarray) -> None:
+        self.index.update(zip(names, range(len(self.index), len(self.index) + len(names))))
+        self.sizes, self.ids = np.concatenate((self.sizes, sizes)), np.concatenate((self.ids, ids))
+
+    def get(self, names: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each name, and all their ids in a row."""
+        used = np.fromiter(map(self.index.__getitem__, names), np.int64)
+        sizes = self.sizes[used]
+        starts = (np.cumsum(self.sizes) - self.sizes)[used]
+        return sizes, self.ids[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+
+
+def sums_of(values: np.ndarray, counts: Iterable[int]) -> np.ndarray:
+    """The sum of each run of ``values``; ``counts`` are the lengths of the runs."""
+    return np.diff(np.concatenate(([0], np.cumsum(values)))[np.cumsum([0, *counts])])
+
+
 class ChunkIds:
     """Token ids of texts, with every distinct chunk and word of them encoded once while it is kept."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.con = ranks, connect(ranks, with_merges=True)
         self.pattern = regex.compile(SPLIT_PATTERN)
-        self.forget()
-
-    def forget(self) -> None:
-        self.words: dict[str, list[int]] = {}
-        self.index: dict[str, int] = {}
-        self.sizes, self.flat = np.empty(0, np.int64), np.empty(0, np.int32)
+        self.words, self.known = IdLists(), IdLists()
 
     def chunks(self, text: str) -> list[str]:
         """Parts of ``text`` that the split pattern treats by themselves.
@@ -154,14 +172,11 @@ class ChunkIds:
         return text.replace(" ", CUT + " ").split(CUT)
 
     def learn_words(self, words: set[str]) -> None:
-        new = []
-        for word in words - self.words.keys():
-            whole = self.ranks.get(word.encode())
-            if whole is None:
-                new.append(word)
-            else:
-                self.words[word] = [whole]
-        new.sort(key=len)
+        new = [word for word in words if word not in self.words.index]
+        ranks = [self.ranks.get(word.encode(), -1) for word in new]
+        whole = np.array([rank for rank in ranks if rank >= 0], np.int32)
+        self.words.add([w for w, rank in zip(new, ranks) if rank >= 0], np.ones(len(whole), np.int64), whole)
+        new = sorted((w for w, rank in zip(new, ranks) if rank < 0), key=len)
         for start in range(0, len(new), WORD_GROUP):
             group = new[start : start + WORD_GROUP]
             pieces = [as_text(word.encode()) for word in group]
@@ -171,30 +186,26 @@ class ChunkIds:
             ):
                 if part:
                     self.con.register("words", pa.table({"word": part, "piece": [pieces[i] for i in part]}))
-                    for word, ids in self.con.execute(query).fetchall():
-                        self.words[group[word]] = ids
+                    found = self.con.sql(query).to_arrow_table().combine_chunks()
+                    ids = pa.concat_arrays(found["ids"].chunks)
+                    sizes = pc.list_value_length(ids).to_numpy().astype(np.int64)
+                    self.words.add([group[i] for i in found["word"].to_pylist()], sizes, ids.flatten().to_numpy())
 
     def learn(self, chunks: set[str]) -> None:
-        if len(self.index) > KEPT_CHUNKS:
-            self.forget()
-        new = list(chunks - self.index.keys())
+        if len(self.known.index) > KEPT_CHUNKS:
+            self.words, self.known = IdLists(), IdLists()
+        new = [chunk for chunk in chunks if chunk not in self.known.index]
         split = list(map(self.pattern.findall, new))
         self.learn_words(set(chain.from_iterable(split)))
-        ids = [list(chain.from_iterable(map(self.words.__getitem__, words))) for words in split]
-        self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
-        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, ids), np.int64, len(ids))])
-        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.int32)])
+        sizes, ids = self.words.get(chain.from_iterable(split))
+        self.known.add(new, sums_of(sizes, map(len, split)), ids)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of every text."""
         cut = list(map(self.chunks, texts))
         self.learn(set(chain.from_iterable(cut)))
-        used = np.fromiter(map(self.index.__getitem__, chain.from_iterable(cut)), np.int64)
-        starts = np.cumsum(self.sizes) - self.sizes
-        size = self.sizes[used]
-        ends = np.cumsum(size)
-        ids = self.flat[np.repeat(starts[used] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
-        bounds = np.concatenate(([0], ends))[np.cumsum([0, *map(len, cut)])]
+        sizes, ids = self.known.get(chain.from_iterable(cut))
+        bounds = np.cumsum([0, *sums_of(sizes, map(len, cut))])
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
 
 
