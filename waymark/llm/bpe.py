@@ -6,6 +6,7 @@ in strings as the characters of the same number, 0 as number 256.
 """
 
 import base64
+import hashlib
 import re
 from itertools import chain
 from typing import Iterable, Iterator
@@ -16,16 +17,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Texts are handled in slices of about so many characters, and distinct words in such groups.
 SLICE_CHARS = 2_000_000
-WORD_GROUP = 50_000
+WORD_GROUP = 20_000
 KEPT_CHUNKS = 600_000
 LONG_WORD = 64
 WIDE_SPACE = re.compile(r"\s\s")
+DIGESTS = ("n_tokens", "ids_sha256", "decoded_sha256")
 CUT = "\ud800"  # stands in no valid text
 
 MERGES = """
@@ -219,50 +220,60 @@ def slices(batch: pa.RecordBatch, column: str, unit: int) -> Iterator[pa.RecordB
             yield batch.slice(start, end - start)
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], text: str, name: str) -> Iterator[pa.RecordBatch]:
+    known = ChunkIds(ranks)
+    for batch in batches:
+        for part in slices(batch, text, SLICE_CHARS):
+            ids = known.encode([t or "" for t in part[text].to_pylist()])
+            yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, name])
+
+
+def decode_batches(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], ids: str, name: str) -> Iterator[pa.RecordBatch]:
+    con = connect(ranks, with_merges=False)
+    for batch in batches:
+        for part in slices(batch, ids, SLICE_CHARS // 2):
+            con.register("encoded", pa.table({"row": np.arange(len(part)), "ids": part[ids]}))
+            out = [b""] * len(part)
+            for row, piece in con.execute(DECODE).fetchall():
+                out[row] = as_bytes(piece)
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(out, pa.binary())], [*part.schema.names, name])
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", name: str = "token_ids") -> DataFrame:
     """Add ``name``: the token ids of ``text``, without special tokens; NULL is encoded as empty text.
 
-    ``text`` is replaced where a column ``name`` exists already. Each match of the split
+    A column ``name`` that exists already is replaced. Each match of the split
     pattern is a word of its own, and every distinct word of a task is merged once.
     """
     docs = docs.drop(name)
     schema = T.StructType([*docs.schema, T.StructField(name, T.ArrayType(T.IntegerType()))])
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = ChunkIds(ranks)
-        for batch in batches:
-            for part in slices(batch, text, SLICE_CHARS):
-                ids = known.encode([t or "" for t in part[text].to_pylist()])
-                yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, name])
-
-    return docs.mapInArrow(encode, schema)
+    return docs.mapInArrow(lambda batches: encode_batches(batches, ranks, text, name), schema)
 
 
 def decode_ids(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", name: str = "decoded") -> DataFrame:
     """Add ``name``: the bytes that the token ids stand for, empty for NULL or no ids; ids outside the vocabulary give none."""
     docs = docs.drop(name)
     schema = T.StructType([*docs.schema, T.StructField(name, T.BinaryType())])
+    return docs.mapInArrow(lambda batches: decode_batches(batches, ranks, ids, name), schema)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        con = connect(ranks, with_merges=False)
-        for batch in batches:
-            for part in slices(batch, ids, SLICE_CHARS // 2):
-                con.register("encoded", pa.table({"row": np.arange(len(part)), "ids": part[ids]}))
-                out = [b""] * len(part)
-                for row, piece in con.execute(DECODE).fetchall():
-                    out[row] = as_bytes(piece)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(out, pa.binary())], [*part.schema.names, name])
 
-    return docs.mapInArrow(decode, schema)
+def digest_batches(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    for batch in decode_batches(encode_batches(batches, ranks, "text", "_ids"), ranks, "_ids", "_decoded"):
+        ids = [hashlib.sha256(" ".join(map(str, row)).encode()).hexdigest() for row in batch["_ids"].to_pylist()]
+        decoded = [hashlib.sha256(row).hexdigest() for row in batch["_decoded"].to_pylist()]
+        others = [name for name in batch.schema.names if name not in ("text", "_ids", "_decoded")]
+        columns = [*map(batch.column, others), pc.list_value_length(batch["_ids"]).cast(pa.int64()), pa.array(ids), pa.array(decoded)]
+        yield pa.RecordBatch.from_arrays(columns, [*others, *DIGESTS])
 
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Encode ``text``, decode the ids, and describe both: the other columns with ``n_tokens``,
-    ``ids_sha256`` (of the decimal ids, joined by spaces) and ``decoded_sha256``."""
-    decoded = decode_ids(encode_texts(docs, ranks).drop("text"), ranks)
-    described = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "ids_sha256": F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256),
-        "decoded_sha256": F.sha2("decoded", 256),
-    }
-    return decoded.withColumns(described).drop("token_ids", "decoded")
+    ``ids_sha256`` (of the decimal ids, joined by spaces) and ``decoded_sha256``.
+
+    Both steps share a worker, and only the digests leave it.
+    """
+    kept = [field for field in docs.schema if field.name not in ("text", *DIGESTS)]
+    types = (T.LongType(), T.StringType(), T.StringType())
+    schema = T.StructType([*kept, *map(T.StructField, DIGESTS, types)])
+    given = docs.select(*[field.name for field in kept], "text")
+    return given.mapInArrow(lambda batches: digest_batches(batches, ranks), schema)
