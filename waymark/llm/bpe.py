@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Texts are handled in slices of about so many characters, and distinct words in such groups.
-SLICE_CHARS = 2_000_000
-WORD_GROUP = 20_000
-KEPT_CHUNKS = 600_000
+SLICE_CHARS = 1_000_000
+WORD_GROUP = 10_000
+KEPT_CHUNKS = 250_000
 LONG_WORD = 64
 WIDE_SPACE = re.compile(r"\s\s")
 DIGESTS = ("n_tokens", "ids_sha256", "decoded_sha256")
