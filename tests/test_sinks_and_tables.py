@@ -72,6 +72,16 @@ def test_replace_details_leaves_other_files(spark, scratch):
     assert read_folder(os.path.join(scratch, "region=AK", f"file={label('b')}")) == b'"v"|"m"|"y"\n'
 
 
+def test_rerun_empties_processed_files_only(spark, scratch):
+    schema = "crawl_id long, region string, line_no int, entry string"
+    sinks.write_entries_files(spark.createDataFrame([(1, "AL", 1, "x"), (1, "AK", 1, "y")], schema), scratch)
+    nothing = spark.createDataFrame([], schema)
+    processed = spark.createDataFrame([(1, "AL"), (1, "AZ")], "crawl_id long, region string")
+    sinks.write_entries_files(nothing, scratch, processed)
+    assert read_folder(os.path.join(scratch, "crawl_id=1", "region=AL")) == b""
+    assert read_folder(os.path.join(scratch, "crawl_id=1", "region=AK")) == b"y\n"
+
+
 def test_places_csv_is_exact_and_refuses_its_input(spark, scratch):
     df = spark.createDataFrame(
         [("s", "IL", 2, "Big Ball", "1 Main St, Springfield, IL, USA", 39.75, -89.625,

@@ -45,7 +45,10 @@ def harvest_job(
     entries = P.listing_entries_from_digest(digest, base)
     if saved_entries is not None:
         entries = H.pending_entries(entries, saved_entries)
-    sinks.write_entries_files(entries, entries_path)
+    listed = digest.filter(F.col("region").isNotNull() & F.col("chosen").isNotNull()).select("crawl_id", "region")
+    if saved_entries is not None:
+        listed = H.pending_entries(listed, saved_entries)
+    sinks.write_entries_files(entries, entries_path, listed)
     fresh = entries.select("crawl_id", "region", "line_no", "url")
     if saved_entries is not None:
         fresh = fresh.unionByName(
@@ -83,7 +86,8 @@ def geocode_job(
     """Geocode details lines against stored replies.
 
     Writes a headerless places CSV per source and the rejects, with file, line
-    number, address and reason, as Parquet. ``admin_fill='carry'`` lets a place
+    number, address and reason, as Parquet. A rerun replaces both for exactly the
+    sources it is given, also where nothing is left of one. ``admin_fill='carry'`` lets a place
     lacking county or state inherit them from an earlier line of its file. A bad
     row is rejected, never fatal; an output path equal to an input is refused.
     """
@@ -97,8 +101,9 @@ def geocode_job(
         rows = G.carry_admin_areas(rows)
     rows = _materialise(spark, rows)
     places = G.places(rows, DETAILS_KEY)
-    sinks.write_places_csv(places, places_path, input_paths)
-    G.rejects(rows, DETAILS_KEY).write.mode("overwrite").parquet(rejects_path)
+    files = rows.select("source", "region").distinct()
+    sinks.write_places_csv(places, places_path, input_paths, processed=files)
+    sinks.write_rejects(G.rejects(rows, DETAILS_KEY), rejects_path, files)
     return places
 
 
@@ -115,8 +120,9 @@ def files_to_places_job(spark: SparkSession, tables_dir: str, out_root: str) ->
     )
     rows = _materialise(spark, rows)
     places = G.places(rows, DETAILS_KEY)
-    sinks.write_places_csv(places, f"{out_root}/places")
-    G.rejects(rows, DETAILS_KEY).write.mode("overwrite").parquet(f"{out_root}/rejects")
+    files = rows.select("source", "region").distinct()
+    sinks.write_places_csv(places, f"{out_root}/places", processed=files)
+    sinks.write_rejects(G.rejects(rows, DETAILS_KEY), f"{out_root}/rejects", files)
     return places
 
 
@@ -135,9 +141,10 @@ def crawl_to_places_job(spark: SparkSession, tables_dir: str, out_root: str, bas
     )
     rows = _materialise(spark, rows)
     places = G.places(rows, HARVEST_KEY)
-    by_file = places.withColumn("source", F.concat_ws("/", F.col("crawl_id").cast("string"), F.col("region")))
-    sinks.write_places_csv(by_file, f"{out_root}/places")
-    G.rejects(rows, HARVEST_KEY).write.mode("overwrite").parquet(f"{out_root}/rejects")
+    source = F.concat_ws("/", F.col("crawl_id").cast("string"), F.col("region"))
+    files = rows.select(source.alias("source"), "region").distinct()
+    sinks.write_places_csv(places.withColumn("source", source), f"{out_root}/places", processed=files)
+    sinks.write_rejects(G.rejects(rows, HARVEST_KEY).withColumn("source", source), f"{out_root}/rejects", files)
     return places
 
 

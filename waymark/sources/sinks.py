@@ -10,7 +10,7 @@ Large tables should stay in Parquet with their key columns.
 """
 
 import os
-from typing import Iterable
+from typing import Iterable, Optional
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ from waymark.functions.csvfmt import csv_line, float_text, types_literal
 from waymark.functions.records import serialise_details
 from waymark.sources.text_files import file_label
 
+# Folder name that stands for NULL in a partition column.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _ordered(df: DataFrame, keys: list, order: list) -> DataFrame:
     return df.repartitionByRange(*[F.col(k) for k in keys + order]).sortWithinPartitions(*(keys + order))
@@ -39,18 +42,46 @@ def refuse_overwrite_of_inputs(out_path: str, input_paths: Iterable[str]) -> Non
             raise ValueError(f"output path {out_path} is also an input")
 
 
-def write_entries_files(entries: DataFrame, path: str) -> None:
+def replace_files(
+    rows: DataFrame,
+    keys: list,
+    order: list,
+    columns: list,
+    path: str,
+    processed: Optional[DataFrame] = None,
+    kind: str = "text",
+    **options: str,
+) -> None:
+    """Replace the files of ``rows``, one folder per value of ``keys``, and leave all others as they are.
+
+    ``processed`` holds the keys of every file the job has worked on. Those that have
+    no rows now but have content from an earlier run become empty files, one small
+    write each.
+    """
+    out = _ordered(rows, keys, order).select(*keys, *columns)
+    dynamic = out.write.format(kind).mode("overwrite").options(partitionOverwriteMode="dynamic", **options)
+    dynamic.partitionBy(*keys).save(path)
+    if processed is None:
+        return
+    folder = F.concat_ws("/", *[F.concat(F.lit(f"{k}="), F.coalesce(F.col(k).cast("string"), F.lit(NO_VALUE))) for k in keys])
+    files = rows.sparkSession.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    pattern = "/(" + "/".join(f"{k}=[^/]*" for k in keys) + ")/[^/]*$"
+    earlier = files.filter("length > 0").select(F.regexp_extract("path", pattern, 1).alias("folder")).distinct()
+    emptied = earlier.join(processed.select(folder.alias("folder")).distinct(), "folder", "left_semi")
+    emptied = emptied.join(rows.select(folder.alias("folder")).distinct(), "folder", "left_anti")
+    nothing = out.drop(*keys).limit(0)
+    for row in emptied.toLocalIterator():
+        nothing.write.format(kind).mode("overwrite").save(f"{path}/{row.folder}")
+
+
+def write_entries_files(entries: DataFrame, path: str, processed: Optional[DataFrame] = None) -> None:
     """One text file of entries per crawl and region, overwritten, in line order.
 
-    Only the crawl and region folders present in ``entries`` are replaced.
+    Only the crawls and regions in ``entries`` or ``processed`` are replaced; those of
+    ``processed`` without entries get an empty file.
     """
-    out = _ordered(entries, ["crawl_id", "region"], ["line_no"]).select("crawl_id", "region", "entry")
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("crawl_id", "region")
-        .text(path)
-    )
+    value = F.col("entry").alias("value")
+    replace_files(entries, ["crawl_id", "region"], ["line_no"], [value], path, processed)
 
 
 def append_details_files(details: DataFrame, path: str, order: list = None) -> None:
@@ -74,13 +105,7 @@ def replace_details_files(cleaned: DataFrame, path: str, file_key: str = "source
     """
     line = serialise_details(F.col("url"), F.col("name"), F.col("address")).alias("value")
     labelled = cleaned.withColumn("file", file_label(F.col(file_key)))
-    out = _ordered(labelled, ["region", "file"], ["line_no"]).select("region", "file", line)
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("region", "file")
-        .text(path)
-    )
+    replace_files(labelled, ["region", "file"], ["line_no"], [line], path)
 
 
 def places_csv_lines(places: DataFrame) -> Iterable:
@@ -98,28 +123,41 @@ def places_csv_lines(places: DataFrame) -> Iterable:
 
 
 def write_places_csv(
-    places: DataFrame, path: str, input_paths: Iterable[str] = (), file_key: str = "source"
+    places: DataFrame,
+    path: str,
+    input_paths: Iterable[str] = (),
+    file_key: str = "source",
+    processed: Optional[DataFrame] = None,
 ) -> None:
     """Headerless places CSV per input file, CRLF line ends, minimal quoting.
 
     Columns: name, formatted_address, lat, lng, types as ``['a', 'b']``, county,
-    state, url. One folder ``region=<region>/file=<label>`` per input file.
-    Refuses an output path equal to an input path.
+    state, url. One folder ``region=<region>/file=<label>`` per input file; files of
+    ``processed`` without places get an empty one. Refuses an output path equal to
+    an input path.
     """
     refuse_overwrite_of_inputs(path, input_paths)
-    labelled = places.withColumn("file", file_label(F.col(file_key)))
-    out = _ordered(labelled, ["region", "file"], ["line_no"]).select(
-        "region", "file", places_csv_lines(places).alias("value")
-    )
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("lineSep", "\r\n")
-        .partitionBy("region", "file")
-        .text(path)
+    label = file_label(F.col(file_key)).alias("file")
+    value = places_csv_lines(places).alias("value")
+    replace_files(
+        places.select("*", label),
+        ["region", "file"],
+        ["line_no"],
+        [value],
+        path,
+        processed if processed is None else processed.select("region", label),
+        lineSep="\r\n",
     )
 
 
+def write_rejects(rejects: DataFrame, path: str, processed: DataFrame, file_key: str = "source") -> None:
+    """Rejects as Parquet, in folders like those of the places; the files of ``processed`` are replaced."""
+    label = file_label(F.col(file_key)).alias("file")
+    columns = [c for c in rejects.columns if c != "region"]
+    keys, known = ["region", "file"], processed.select("region", label)
+    replace_files(rejects.select("*", label), keys, ["line_no"], columns, path, known, "parquet")
+
+
 def write_keyed_table(df: DataFrame, path: str, keys: list, mode: str = "overwrite") -> None:
     """Write a Parquet table clustered by its key columns."""
     df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys).write.mode(mode).parquet(path)

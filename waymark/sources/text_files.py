@@ -24,6 +24,7 @@ def file_label(source: Column) -> Column:
     last = F.regexp_replace(last, r"^file=", "")
     last = F.regexp_replace(last, r"\.[A-Za-z0-9]{1,8}$", "")
     last = F.regexp_replace(last, r"-[0-9a-f]{64}$", "")
+    last = F.regexp_replace(last, r"[^A-Za-z0-9._-]", "_")
     return F.concat(F.substring(last, 1, 80), F.lit("-"), F.sha2(source, 256))
 
 
