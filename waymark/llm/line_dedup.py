@@ -1,12 +1,11 @@
-"""Fuzzy line deduplication: SimHash to find similar lines, edit similarity to confirm them."""
+"""Fuzzy line deduplication: MinHash of byte n-grams to find similar lines, edit similarity to confirm them."""
 
-from itertools import combinations
 from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.llm.components import connected_components, link_buckets
@@ -17,9 +16,14 @@ from waymark.operators.joins import lookup_join
 # Shorter lines say too little to be copies of each other.
 MIN_WORDS = 5
 EDIT_SIMILARITY = 0.9
-HASH_DISTANCE = 3
-# Hashes that differ in up to 3 bits agree in at least 2 of these 5 blocks of bits.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+# Lines share a bucket if all least hashes of a band agree.
+BAND, BANDS = 3, 20
+FACTORS = mix(np.arange(1, BAND * BANDS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+# Length of the n-grams, and the lines that have them, by their bytes. One edit changes
+# most of a short line's long n-grams. The ranges overlap by more than a tenth, so that
+# two similar lines always have one in common.
+GRAMS = ((3, 0, 48), (6, 40, 1 << 62))
+SLICE_BYTES = 1 << 18
 
 
 def split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -30,33 +34,49 @@ def split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return lists.flatten(), row, np.arange(len(row)) - offsets[row]
 
 
-def sim_hashes(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """SimHashes of lines of ``counts`` words each: every bit as most of the line's distinct words have it.
-
-    A word counts once a line, or else a separator between the cells of a table would
-    decide every bit.
+def band_keys(raw: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
+    """A row of bucket keys for each line ``raw[start:start + size]``, from its n-grams of ``length`` bytes."""
+    keys = np.zeros((len(starts), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64) + np.uint64(length << 32)
+    ends = np.cumsum(sizes)
+    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+    for a, b in zip([0, *cuts], [*cuts, len(starts)]):
+        if a == b:
+            continue
+        part = np.append(raw[starts[a] : starts[b - 1] + sizes[b - 1]], np.zeros(length, np.uint8)).astype(np.uint64)
+        grams = np.zeros(len(part) - length + 1, np.uint64)
+        for k in range(length):
+            grams |= part[k : k + len(grams)] << np.uint64(8 * k)
+        grams = (mix(grams) >> np.uint64(32)).astype(np.uint32)
+        # Every second range holds the n-grams that reach over the end of a line.
+        first = starts[a:b] - starts[a]
+        ranges = np.stack((first, first + sizes[a:b] - length + 1), 1).ravel()
+        for k, factor in enumerate(FACTORS):
+            least = np.minimum.reduceat(grams * factor, ranges)[::2]
+            keys[a:b, k // BAND] = mix(keys[a:b, k // BAND] + least)
+    return keys
+
+
+def line_buckets(lines: pa.Array) -> pa.ListArray:
+    """The buckets of every line; lines that are alike in 6 of 10 of their n-grams nearly always share one.
+
+    Lines need the bytes of one n-gram at least. Case of A-Z makes no difference.
     """
-    bits = np.uint64(len(counts).bit_length())
-    line = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
-    packed = np.sort((line << (np.uint64(64) - bits)) | (words >> bits))
-    packed = packed[np.append(True, packed[1:] != packed[:-1])]
-    line, words = (packed >> (np.uint64(64) - bits)).astype(np.int64), mix(packed << bits)
-    counts = np.bincount(line).astype(np.uint64)
-    starts = np.searchsorted(line, np.arange(len(counts)))
-    # Each addition counts several bits at once, in lanes wide enough for the longest line.
-    width = next(w for w in (8, 16, 32, 64) if int(counts.max()) >> w == 0)
-    ones = np.uint64(sum(1 << at for at in range(0, 64, width)))
-    similar = np.zeros(len(counts), np.uint64)
-    for shift in range(width):
-        sums = np.add.reduceat((words >> np.uint64(shift)) & ones, starts)
-        for lane in range(0, 64, width):
-            count = (sums >> np.uint64(lane)) & np.uint64((1 << width) - 1)
-            similar |= (2 * count > counts).astype(np.uint64) << np.uint64(lane + shift)
-    return similar
-
-
-def line_hashes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions of the lines that are long enough, a hash of their words in order, and their SimHash.
+    lines = pc.ascii_lower(pa.concat_arrays([lines.cast(pa.large_string())]))
+    offsets = np.frombuffer(lines.buffers()[1], np.int64)[: len(lines) + 1] if len(lines) else np.zeros(1, np.int64)
+    raw = np.frombuffer(lines.buffers()[2] or b"", np.uint8)
+    sizes, owners, keys = np.diff(offsets), [], []
+    for length, least, limit in GRAMS:
+        chosen = np.flatnonzero((sizes >= least) & (sizes < limit))
+        owners.append(np.repeat(chosen, BANDS))
+        keys.append(band_keys(raw, offsets[chosen], sizes[chosen], length).ravel())
+    owner = np.concatenate(owners)
+    bounds = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(lines)))))
+    keys = np.concatenate(keys)[np.argsort(owner, kind="stable")].view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys))
+
+
+def line_hashes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the lines that are long enough, and a hash of their words in order.
 
     Case of A-Z, spacing and the digits of numbers make no difference.
     """
@@ -66,19 +86,20 @@ def line_hashes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = words[np.repeat(counts >= MIN_WORDS, counts)]
     counts = counts[long_enough]
     if not len(counts):
-        return long_enough, np.empty(0, np.int64), np.empty(0, np.int64)
+        return long_enough, np.empty(0, np.int64)
     starts = np.cumsum(counts) - counts
     place = (np.arange(len(words)) - np.repeat(starts, counts)).astype(np.uint64)
     ident = mix(np.add.reduceat(mix(words + place * np.uint64(0x9E3779B97F4A7C15)), starts))
-    return long_enough, ident.view(np.int64), sim_hashes(words, counts).view(np.int64)
+    return long_enough, ident.view(np.int64)
 
 
 def find_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lines, row, number = split_lines(batch["text"])
-        chosen, ident, similar = line_hashes(lines)
-        columns = [batch["doc"].take(pa.array(row[chosen])), *map(pa.array, (number[chosen], ident, similar))]
-        yield pa.RecordBatch.from_arrays(columns, ["doc", "line_no", "id", "simhash"])
+        chosen, ident = line_hashes(lines)
+        buckets = line_buckets(lines.take(pa.array(chosen)))
+        columns = [batch["doc"].take(pa.array(row[chosen])), pa.array(number[chosen]), pa.array(ident), buckets]
+        yield pa.RecordBatch.from_arrays(columns, ["doc", "line_no", "id", "buckets"])
 
 
 def line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -92,10 +113,6 @@ def line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
     return docs.join(wanted, "doc").select(F.inline(found))
 
 
-def hashes_near(a: Column, b: Column) -> Column:
-    return F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= HASH_DISTANCE
-
-
 def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose lines differ in at most a tenth of the longer one's characters."""
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
@@ -107,32 +124,29 @@ def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """The lines to remove, as ``doc`` and ``line_no`` from 0: all of a group of similar lines but one.
 
-    Lines are alike if their SimHashes differ in up to 3 of 64 bits and their texts in
-    at most a tenth of their characters; groups are what such links connect. The line
-    of the least key and line number stays. Lines under five words take no part, nor
-    do rows without a key.
+    Lines are alike if their texts differ in at most a tenth of their characters; groups
+    are what such links connect. The line of the least key and line number stays. Lines
+    under five words take no part, nor do rows without a key.
+
+    Lines are compared if they share a bucket. Only pairs with edits strewn all over a
+    line, close to the limit, can miss each other.
     """
     given = docs.select(F.col(key).cast("long").alias("doc"), "text").filter("doc is not null")
-    lines = pin(given.mapInArrow(find_lines, "doc bigint, line_no bigint, id bigint, simhash bigint"))
-    distinct = lines.groupBy("id").agg(
-        F.min(F.struct("doc", "line_no")).alias("first"), F.min("simhash").alias("simhash"), F.count("*").alias("n")
-    )
+    lines = pin(given.mapInArrow(find_lines, "doc bigint, line_no bigint, id bigint, buckets array<bigint>"))
+    distinct = lines.groupBy("id").agg(F.min(F.struct("doc", "line_no", "buckets")).alias("first"), F.count("*").alias("n"))
     distinct = pin(distinct)
-    part = lambda at, width: F.shiftright("simhash", at).bitwiseAND(F.lit((1 << width) - 1))
-    keys = [
-        F.lit(i << 26) + F.shiftleft(part(*a), 13) + part(*b) for i, (a, b) in enumerate(combinations(BLOCKS, 2))
-    ]
-    members = distinct.select("id", "simhash", F.explode(F.array(*keys)).alias("bucket"))
+    members = distinct.select("id", F.explode("first.buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1").toDF("_bucket", "size")
-    members = pin(lookup_join(members, shared, ["bucket"], ["_bucket"], "inner").select("bucket", "id", "simhash"))
+    members = pin(lookup_join(members, shared, ["bucket"], ["_bucket"], "inner").select("bucket", "id"))
     places = distinct.join(members.select("id").distinct(), "id").select("id", "first.doc", "first.line_no")
     texts = pin(line_texts(given, places))
-    groups = connected_components(link_buckets(members, lambda pairs: alike(pairs, texts), possible=hashes_near))
+    groups = connected_components(link_buckets(members, lambda pairs: alike(pairs, texts)))
 
-    grouped = distinct.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    firsts = distinct.select("id", F.struct("first.doc", "first.line_no").alias("first"), "n")
+    grouped = firsts.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("lines")).filter("lines > 1")
     copies = grouped.join(kept, "component").select(F.col("id").alias("_id"), "kept")
-    found = lookup_join(lines, copies, ["id"], ["_id"], "inner")
+    found = lookup_join(lines.drop("buckets"), copies, ["id"], ["_id"], "inner")
     return found.filter(F.struct("doc", "line_no") != F.col("kept")).select("doc", "line_no")
 
 
