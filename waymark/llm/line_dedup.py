@@ -57,9 +57,10 @@ def band_keys(raw: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: in
 
 
 def line_buckets(lines: pa.Array) -> pa.ListArray:
-    """The buckets of every line; lines that are alike in 6 of 10 of their n-grams nearly always share one.
+    """The buckets of every line, in 32 bits, band by band, so that the place in the list tells the band.
 
-    Lines need the bytes of one n-gram at least. Case of A-Z makes no difference.
+    Lines that are alike in 6 of 10 of their n-grams nearly always share one. Lines need
+    the bytes of one n-gram at least. Case of A-Z makes no difference.
     """
     lines = pc.ascii_lower(pa.concat_arrays([lines.cast(pa.large_string())]))
     offsets = np.frombuffer(lines.buffers()[1], np.int64)[: len(lines) + 1] if len(lines) else np.zeros(1, np.int64)
@@ -71,16 +72,16 @@ def line_buckets(lines: pa.Array) -> pa.ListArray:
         keys.append(band_keys(raw, offsets[chosen], sizes[chosen], length).ravel())
     owner = np.concatenate(owners)
     bounds = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(lines)))))
-    keys = np.concatenate(keys)[np.argsort(owner, kind="stable")].view(np.int64)
+    keys = np.concatenate(keys)[np.argsort(owner, kind="stable")].astype(np.uint32).view(np.int32)
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys))
 
 
 def line_hashes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the lines that are long enough, and a hash of their words in order.
 
-    Case of A-Z, spacing and the digits of numbers make no difference.
+    Case of A-Z and spacing make no difference.
     """
-    words, starts = word_hashes(pc.replace_substring_regex(lines, "[0-9]+", "0"))
+    words, starts = word_hashes(lines)
     counts = np.diff(starts)
     long_enough = np.flatnonzero(counts >= MIN_WORDS)
     words = words[np.repeat(counts >= MIN_WORDS, counts)]
@@ -132,10 +133,12 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     line, close to the limit, can miss each other.
     """
     given = docs.select(F.col(key).cast("long").alias("doc"), "text").filter("doc is not null")
-    lines = pin(given.mapInArrow(find_lines, "doc bigint, line_no bigint, id bigint, buckets array<bigint>"))
+    lines = pin(given.mapInArrow(find_lines, "doc bigint, line_no bigint, id bigint, buckets array<int>"))
     distinct = lines.groupBy("id").agg(F.min(F.struct("doc", "line_no", "buckets")).alias("first"), F.count("*").alias("n"))
     distinct = pin(distinct)
-    members = distinct.select("id", F.explode("first.buckets").alias("bucket"))
+    members = distinct.select("id", F.posexplode("first.buckets").alias("place", "key"))
+    bucket = F.shiftleft((F.col("place") % BANDS).cast("long"), 32) + F.col("key")
+    members = members.select("id", bucket.alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1").toDF("_bucket", "size")
     members = pin(lookup_join(members, shared, ["bucket"], ["_bucket"], "inner").select("bucket", "id"))
     places = distinct.join(members.select("id").distinct(), "id").select("id", "first.doc", "first.line_no")
