@@ -4,13 +4,15 @@ Every 400-byte string belongs to its anchor, the 32 bytes in it with the lowest
 so equal strings meet under equal anchors wherever they stand. Neighbouring strings
 mostly share their anchor and travel as one stretch of text. Stretches that occur
 whole in several places are settled by their hash. Only where different stretches
-have the same anchor are their suffixes indexed and compared.
+have the same anchor are their suffixes indexed and compared. Suffixes of an anchor
+with very many stretches are dealt out by their hash, which equal ones share.
 """
 
 from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from waymark.operators.joins import lookup_join
 
 LENGTH = 400
 ANCHOR = 32
+# Stretches of one anchor for each slice that its suffixes are dealt out to.
+SLICE_STRETCHES = 1000
 BASE = 0x9E3779B97F4A7C15
 UNBASE = pow(BASE, -1, 2**64)
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -72,16 +76,31 @@ def find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["anchor", "content", "starts", "doc", "at"])
 
 
-def cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the stretches listed with each text."""
+def hash_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of all 400-byte strings of the stretches listed with each text, a row for each stretch and slice."""
+    names = ["anchor", "content", "starts", "slice", "keys", "places"]
     for batch in batches:
-        rows = []
-        for text, wanted in zip(batch["text"].to_pylist(), batch["wanted"].to_pylist()):
-            raw = text.encode()
-            rows += [{**w, "raw": raw[w["at"] : w["at"] + w["starts"] + LENGTH - 1]} for w in wanted]
-        names = ["anchor", "content", "starts", "raw"]
-        types = [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in rows], t) for n, t in zip(names, types)], names)
+        for at in range(0, len(batch), 1000):
+            found = []
+            for text, wanted in zip(batch["text"][at : at + 1000].to_pylist(), batch["wanted"][at : at + 1000].to_pylist()):
+                about = np.array([[w[n] for n in ("anchor", "content", "starts", "at", "slices")] for w in wanted], np.int64)
+                sizes = about[:, 2]
+                stretch = np.repeat(np.arange(len(about)), sizes)
+                places = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                starts = about[stretch, 3] + places
+                keys = substring_hashes(np.frombuffer(text.encode(), np.uint8), starts, starts + LENGTH)
+                dealt = (keys % about[stretch, 4].astype(np.uint64)).astype(np.int64)
+                order = np.lexsort((places, dealt, stretch))
+                stretch, dealt = stretch[order], dealt[order]
+                new = np.append(True, (stretch[1:] != stretch[:-1]) | (dealt[1:] != dealt[:-1]))
+                first = np.flatnonzero(new)
+                rows = about[stretch[first], :3]
+                found.append((*rows.T, dealt[first], np.diff(np.append(first, len(new))), keys[order].view(np.int64), places[order]))
+            anchor, content, size, part, counts, keys, places = (np.concatenate(x) for x in zip(*found))
+            bounds = pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32())
+            lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (keys, places.astype(np.int32))]
+            columns = [pa.array(anchor), pa.array(content), pa.array(size.astype(np.int32)), pa.array(part), *lists]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
 
 class SuffixLevels:
@@ -122,36 +141,36 @@ class SuffixLevels:
 def match_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ranges of starts in a stretch whose 400 bytes occur in another stretch with the same anchor.
 
-    Rows come sorted by anchor. The index is kept from batch to batch only while an
-    anchor goes on, so it never holds more than one batch and one anchor.
+    Rows come sorted by anchor and slice. Only the index of a batch's last slice is kept
+    for the next batch, so it never holds more than one batch and one slice.
     """
-    levels, last, rows, seen = SuffixLevels(), None, [], 0
+    levels, last, rows = SuffixLevels(), None, []
     for batch in batches:
         if not len(batch):
             continue
-        anchors = batch["anchor"].to_numpy()
-        if last != anchors[0]:
-            levels, rows, seen = SuffixLevels(), [], 0
-        last = anchors[-1]
-        raw = batch["raw"].to_pylist()
-        rows += list(zip(anchors.tolist(), batch["content"].to_pylist(), batch["starts"].to_pylist()))
-        sizes = batch["starts"].to_numpy().astype(np.int64)
-        heads = np.cumsum([0, *map(len, raw)])[:-1]
-        inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        starts = np.repeat(heads, sizes) + inside
-        keys = substring_hashes(np.frombuffer(b"".join(raw), np.uint8), starts, starts + LENGTH)
-        keys = mix(keys ^ np.repeat(anchors, sizes).view(np.uint64))
-        row = np.repeat(np.arange(seen, seen + len(batch)), sizes)
-        seen += len(batch)
-        found = levels.add(keys, (row << 32) | inside)
-        if len(found):
-            edge = np.flatnonzero(np.diff(found) != 1) + 1
-            first, final = found[np.append(0, edge)], found[np.append(edge - 1, len(found) - 1)]
-            owner = [rows[i] for i in (first >> 32).tolist()]
-            columns = [pa.array([o[k] for o in owner], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.int32()))]
-            low = (1 << 32) - 1
-            columns += [pa.array((first & low).astype(np.int32)), pa.array((final & low).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "starts", "first", "final"])
+        anchors, slices = batch["anchor"].to_numpy(), batch["slice"].to_numpy()
+        final_slice = int(np.argmax((anchors == anchors[-1]) & (slices == slices[-1])))
+        for start, end in ((0, final_slice), (final_slice, len(batch))):
+            if start == end:
+                continue
+            if last != (anchors[start], slices[start]):
+                levels, rows = SuffixLevels(), []
+            last = anchors[end - 1], slices[end - 1]
+            part = batch.slice(start, end - start)
+            counts = pc.list_value_length(part["keys"]).to_numpy()
+            row = np.repeat(np.arange(len(rows), len(rows) + len(part)), counts)
+            rows += list(zip(*(part[name].to_pylist() for name in ("anchor", "content", "starts"))))
+            keys = part["keys"].flatten().to_numpy().view(np.uint64)
+            keys = mix(keys ^ np.repeat(anchors[start:end], counts).view(np.uint64))
+            found = levels.add(keys, (row << 32) | part["places"].flatten().to_numpy())
+            if len(found):
+                edge = np.flatnonzero(np.diff(found) != 1) + 1
+                first, final = found[np.append(0, edge)], found[np.append(edge - 1, len(found) - 1)]
+                owner = [rows[i] for i in (first >> 32).tolist()]
+                columns = [pa.array([o[k] for o in owner], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.int32()))]
+                low = (1 << 32) - 1
+                columns += [pa.array((first & low).astype(np.int32)), pa.array((final & low).astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "starts", "first", "final"])
 
 
 def drop_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,23 +205,23 @@ def remove_long_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     anchors = contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.sum("n").alias("n")).filter("n > 1")
     shared = pin(contents.join(anchors.select("anchor", "contents"), "anchor"))
 
-    open_ones = shared.filter("contents > 1").select("one.doc", F.struct("one.at", *which).alias("wanted"))
+    slices = F.ceil(F.col("contents") / SLICE_STRETCHES).alias("slices")
+    open_ones = shared.filter("contents > 1").select("one.doc", F.struct("one.at", *which, slices).alias("wanted"))
     wanted = open_ones.groupBy("doc").agg(F.collect_list("wanted").alias("wanted"))
-    cut = given.join(wanted, "doc").select("text", "wanted").mapInArrow(cut_stretches, f"{STRETCH}, raw binary")
-    sorted_ones = cut.repartition("anchor").sortWithinPartitions("anchor")
+    hashed = given.join(wanted, "doc").select("text", "wanted")
+    hashed = hashed.mapInArrow(hash_suffixes, f"{STRETCH}, slice bigint, keys array<bigint>, places array<int>")
+    sorted_ones = hashed.repartition("anchor", "slice").sortWithinPartitions("anchor", "slice")
     matched = sorted_ones.mapInArrow(match_stretches, f"{STRETCH}, first int, final int")
     whole = shared.filter("n > 1").select(*which, F.lit(0).alias("first"), (F.col("starts") - 1).alias("final"))
     repeated = matched.union(whole).groupBy(*which).agg(F.collect_list(F.struct("first", "final")).alias("parts"))
     repeated = repeated.toDF("_anchor", "_content", "_starts", "parts")
 
     places = lookup_join(found, repeated, which, ["_anchor", "_content", "_starts"], "inner")
-    ranges = places.select("doc", "at", F.explode("parts").alias("part")).groupBy("doc").agg(
-        F.collect_list(
-            F.struct(
-                (F.col("at") + F.col("part.first")).alias("first"), (F.col("at") + F.col("part.final") + LENGTH).alias("end")
-            )
-        ).alias("ranges")
+    in_text = lambda part: F.struct(
+        (F.col("at") + part["first"]).alias("first"), (F.col("at") + part["final"] + LENGTH).alias("end")
     )
+    ranges = places.select("doc", F.transform("parts", in_text).alias("ranges"))
+    ranges = ranges.groupBy("doc").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
     joined = given.join(ranges, "doc", "left").select("doc", "text", "ranges")
     kept = joined.mapInArrow(drop_ranges, "doc bigint, n_bytes bigint, n_spans bigint, kept binary")
     return kept.withColumnRenamed("doc", key)
