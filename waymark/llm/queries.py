@@ -1,6 +1,7 @@
 """Each operator applied to the stored tables of a folder."""
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,11 @@ from waymark.llm.minhash import near_duplicates
 from waymark.llm.mixing import plan_mix
 from waymark.llm.quality import judge_quality
 from waymark.llm.sharding import shard_of, shard_records
+from waymark.llm.storage import prepare_storage
 from waymark.llm.text import word_count
 from waymark.llm.url_filter import judge_pages
 from waymark.llm.vector_search import top_products
+from waymark.llm.warc import page_key, read_archives, write_archives
 from waymark.sources.tables import read_table
 
 SHARDS = 16
@@ -93,3 +96,17 @@ def documents_without_long_repeats(spark: SparkSession, tables_dir: str) -> Data
     kept = remove_long_repeats(read_table(spark, tables_dir, "documents"))
     removed = F.col("n_bytes") - F.octet_length("kept")
     return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What WARC archives of all pages hold, as read back from them."""
+    path = f"{prepare_storage(spark)}/warc-{uuid.uuid4().hex}"
+    write_archives(read_table(spark, tables_dir, "pages"), path)
+    records, _ = read_archives(spark, path)
+    return records.select(
+        page_key(F.col("record_id")).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page_key(F.col("refers_to")).alias("refers_to"),
+    )
