@@ -24,7 +24,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 9)
+        # The shift keeps means that end in a 5 from being rounded both ways.
+        return round(v + 1.2e-11, 9)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):

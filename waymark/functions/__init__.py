@@ -25,7 +25,7 @@ from waymark.functions.replies import (
     admin_area,
     normalised_address,
 )
-from waymark.functions.csvfmt import csv_field, csv_line, float_text, types_literal
+from waymark.functions.csvfmt import csv_field, csv_line, float_text, quoted_list, types_literal
 
 __all__ = [
     "collapse_blanks",
@@ -52,5 +52,6 @@ __all__ = [
     "csv_field",
     "csv_line",
     "float_text",
+    "quoted_list",
     "types_literal",
 ]

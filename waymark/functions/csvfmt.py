@@ -82,3 +82,8 @@ def types_literal(types: Column) -> Column:
     return F.when(
         types.isNotNull(), F.concat(F.lit("["), F.array_join(F.transform(types, one), ", "), F.lit("]"))
     )
+
+
+def quoted_list(tags: Column) -> Column:
+    """Tags as ``['a', 'b']``, each as it is between single quotes."""
+    return F.concat(F.lit("["), F.array_join(F.transform(tags, lambda t: F.concat(F.lit("'"), t, F.lit("'"))), ", "), F.lit("]"))

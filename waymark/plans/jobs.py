@@ -6,19 +6,22 @@ checkpoint folder so the second output does not recompute the first, and a
 lost executor costs a re-read rather than a re-run.
 """
 
-from typing import Iterable, Optional
+from typing import Iterable, Optional, Union
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waymark.functions.records import serialise_details
 from waymark.operators import details as D
 from waymark.operators import geocode as G
 from waymark.operators import harvest as H
 from waymark.operators import pages as P
 from waymark.plans.queries import DETAILS_KEY, HARVEST_KEY, SITE_BASE
-from waymark.session import checkpoint_root
+from waymark.session import checkpoint_root, work_dir
 from waymark.sources import sinks
 from waymark.sources.tables import read_table, regions_from_table
+from waymark.sources.text_files import csv_records, file_label, file_lines
+from waymark.sources.whole_files import finish_moves, write_whole_files
 
 
 def _materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -74,6 +77,56 @@ def clean_job(spark: SparkSession, detail_lines: DataFrame, out_path: str, input
     return cleaned
 
 
+def _moves(spark: SparkSession) -> str:
+    """Where files wait until they replace others."""
+    return f"{checkpoint_root(spark)}/waymark/file-moves"
+
+
+def clean_files_job(spark: SparkSession, paths: Union[str, list], work: Optional[str] = None) -> DataFrame:
+    """Clean details text files where they lie; returns the lines they then hold: ``file, line_no, text``.
+
+    Every line is replaced by its cleaned record, so no file gets longer or shorter, and
+    files that ``paths`` doesn't name stay as they are. A run that stops midway loses
+    nothing: the next one first finishes what it left (see ``sources.whole_files``, also for ``work``).
+    """
+    work = work or _moves(spark)
+    finish_moves(spark, work)
+    lines = file_lines(spark, paths)
+    cleaned = D.clean_details(lines.select(F.col("file").alias("source"), F.lit(None).alias("region"), "line_no", "line"))
+    record = serialise_details(F.col("url"), F.col("name"), F.col("address"))
+    write_whole_files(cleaned.select(F.col("source").alias("file"), "line_no", record.alias("value")), lines.select("file"), work)
+    return file_lines(spark, paths).withColumnRenamed("line", "text")
+
+
+def places_csv_job(
+    spark: SparkSession,
+    detail_lines: DataFrame,
+    geo_responses: DataFrame,
+    out_path: str,
+    input_paths: Iterable[str] = (),
+    work: Optional[str] = None,
+) -> DataFrame:
+    """Geocode details lines into one CSV file for each of their sources; returns the records written.
+
+    For tools that load plain files. A source without places gets an empty file, and
+    files of other sources at ``out_path`` stay as they are. ``detail_lines`` may come from the stored
+    table or from ``line_scan``. The records are read back from the files: ``file``, the
+    source, ``line_no``, the record's place, and ``text``, with its line end.
+    """
+    sinks.refuse_overwrite_of_inputs(out_path, input_paths)
+    work = work or _moves(spark)
+    finish_moves(spark, work)
+    lines = D.distinct_lines(detail_lines)
+    rows = G.resolve_rows(D.parse_details(lines), G.resolve_replies(geo_responses))
+    name = F.concat(file_label(F.col("source")), F.lit(".csv"))
+    file = F.concat(F.lit(f"{out_path.rstrip('/')}/"), name).alias("file")
+    places = G.places(rows, DETAILS_KEY)
+    sources = lines.select("source", name.alias("_name"), file).distinct()
+    write_whole_files(places.select(file, "line_no", sinks.places_csv_lines(places).alias("value")), sources, work, "\r\n")
+    written = csv_records(spark, out_path).withColumn("_name", F.substring_index("file", "/", -1)).drop("file")
+    return written.join(sources, "_name").select(F.col("source").alias("file"), "line_no", "text")
+
+
 def geocode_job(
     spark: SparkSession,
     detail_lines: DataFrame,
@@ -158,3 +211,9 @@ def page_lookup_job(spark: SparkSession, crawl_pages: DataFrame, path: str) -> D
     P.assert_unique_key(table, ["crawl_id", "url"])
     sinks.write_keyed_table(table, path, ["crawl_id", "url"])
     return spark.read.parquet(path)
+
+
+def places_csv_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the places of every archived details file as a CSV file; returns the text of these files."""
+    tables = [read_table(spark, tables_dir, name) for name in ("detail_lines", "geo_responses")]
+    return places_csv_job(spark, *tables, f"{work_dir(spark, 'places-csv')}/places")

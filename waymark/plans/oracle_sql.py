@@ -8,6 +8,7 @@ result they must equal.
 """
 
 import os
+import re
 
 _HERE = os.path.dirname(__file__)
 
@@ -22,10 +23,13 @@ SAME_RESULT_AS = {
 
 
 def sql_for(name: str) -> str:
-    """SQL text of query ``name`` (or of the batch query it must equal)."""
+    """SQL text of query ``name`` (or of the batch query it must equal).
+
+    A line ``{other}`` stands for the SQL of query ``other``.
+    """
     name = SAME_RESULT_AS.get(name, name)
     with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as f:
-        return f.read()
+        return re.sub(r"^\{(\w+)\}$", lambda other: sql_for(other[1]), f.read(), flags=re.M)
 
 
 def all_sql() -> dict:

@@ -12,8 +12,11 @@ from waymark.operators import details as D
 from waymark.operators import geocode as G
 from waymark.operators import harvest as H
 from waymark.operators import pages as P
+from waymark.operators import catalogue as C
 from waymark.operators.changes import harvest_changes as diff_harvests
 from waymark.operators.fuzzy import fuzzy_address_match as match_addresses
+from waymark.operators.nearest import nearest_points
+from waymark.session import keep
 from waymark.sources.tables import read_table, regions_from_table
 
 # Base URL of the catalogue site; it ends in "/", so requested URLs hold "//".
@@ -181,3 +184,28 @@ def files_to_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned = D.clean_details(_lines(spark, tables_dir)).withColumn("malformed", F.lit(False))
     rows = G.resolve_rows(cleaned, G.resolve_replies(_replies(spark, tables_dir)))
     return G.places(rows, DETAILS_KEY)
+
+
+# --- catalogue -----------------------------------------------------------------
+
+
+def attraction_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listed attraction once, with its newest name and address and where it is."""
+    return C.attraction_catalogue(
+        _pages(spark, tables_dir),
+        regions_from_table(spark, tables_dir),
+        read_table(spark, tables_dir, "saved_entries"),
+        _replies(spark, tables_dir),
+        SITE_BASE,
+    )
+
+
+def nearest_attractions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five attractions nearest to each attraction, for planning trips."""
+    # The search reads the points several times, so the catalogue is built only once.
+    return nearest_points(keep(C.located(attraction_catalogue(spark, tables_dir)).select("url", "lat", "lng")))
+
+
+def map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Markers of a web map of all attractions, for every zoom level."""
+    return C.map_tiles(C.located(attraction_catalogue(spark, tables_dir)))

@@ -1,8 +1,9 @@
 """Spark session settings the jobs are tuned for, and the shared work folder."""
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at scale: adaptive execution re-plans joins from actual
 # sizes (broadcasting only what turned out small), coalesces small shuffle
@@ -58,6 +59,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder.
+
+    Later steps read the stored rows, also after an executor is lost. A session in one
+    process that names no folder gets a temporary one.
+    """
+    spark = df.sparkSession
+    if shared_root(spark) is None and spark.sparkContext.master.startswith("local["):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="waymark-"))
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/waymark/{name}-{uuid.uuid4().hex}"

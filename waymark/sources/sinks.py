@@ -15,7 +15,7 @@ from typing import Iterable, Optional
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.csvfmt import csv_line, float_text, types_literal
+from waymark.functions.csvfmt import csv_line, float_text, quoted_list
 from waymark.functions.records import serialise_details
 from waymark.sources.text_files import file_label
 
@@ -113,9 +113,9 @@ def places_csv_lines(places: DataFrame) -> Iterable:
     return csv_line(
         F.col("name"),
         F.col("formatted_address"),
-        float_text(F.col("lat")),
-        float_text(F.col("lng")),
-        types_literal(F.col("types")),
+        float_text(F.col("lat") + F.lit(0.0)),  # -0.0 becomes 0.0
+        float_text(F.col("lng") + F.lit(0.0)),
+        quoted_list(F.col("types")),
         F.col("county"),
         F.col("state"),
         F.col("url"),
