@@ -19,6 +19,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from waymark.llm.text import slices
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Texts are handled in slices of about so many characters, and distinct words in such groups.
 SLICE_CHARS = 1_000_000
@@ -210,16 +212,6 @@ class ChunkIds:
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
 
 
-def slices(batch: pa.RecordBatch, column: str, unit: int) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batch`` in pieces whose ``column`` holds about ``unit`` characters or items."""
-    length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
-    total = np.cumsum(length(batch[column]).fill_null(0).to_numpy())
-    cuts = [0, *(np.flatnonzero(np.diff(total // unit)) + 1).tolist(), len(batch)]
-    for start, end in zip(cuts, cuts[1:]):
-        if end > start:
-            yield batch.slice(start, end - start)
-
-
 def encode_batches(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], text: str, name: str) -> Iterator[pa.RecordBatch]:
     known = ChunkIds(ranks)
     for batch in batches:
@@ -259,7 +251,8 @@ def decode_ids(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids",
 
 def digest_batches(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
     for batch in decode_batches(encode_batches(batches, ranks, "text", "_ids"), ranks, "_ids", "_decoded"):
-        ids = [hashlib.sha256(" ".join(map(str, row)).encode()).hexdigest() for row in batch["_ids"].to_pylist()]
+        written = pc.binary_join(batch["_ids"].cast(pa.list_(pa.string())), " ")
+        ids = [hashlib.sha256(row.as_buffer()).hexdigest() for row in written]
         decoded = [hashlib.sha256(row).hexdigest() for row in batch["_decoded"].to_pylist()]
         others = [name for name in batch.schema.names if name not in ("text", "_ids", "_decoded")]
         columns = [*map(batch.column, others), pc.list_value_length(batch["_ids"]).cast(pa.int64()), pa.array(ids), pa.array(decoded)]
