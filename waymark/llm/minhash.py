@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from waymark.llm.components import connected_components, link_buckets
 from waymark.llm.shingles import mix, shingle_sets
 from waymark.llm.storage import pin
+from waymark.llm.text import slices
 from waymark.operators.joins import lookup_join
 
 SIMILARITY = 0.75
@@ -18,6 +19,8 @@ SIMILARITY = 0.75
 BAND, BANDS = 3, 32
 SLOTS = BAND * BANDS
 SLICES = 64
+# Texts are handled in slices of about so many characters.
+SLICE_CHARS = 1_000_000
 
 
 def super_minhash(sets: list[np.ndarray], slots: int = SLOTS) -> np.ndarray:
@@ -67,8 +70,7 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
 def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size and hash of every shingle set, and its band keys."""
     for batch in batches:
-        for start in range(0, len(batch), 500):
-            part = batch.slice(start, 500)
+        for part in slices(batch, "text", SLICE_CHARS):
             sets = shingle_sets(part["text"])
             keys = band_keys(super_minhash(sets)).view(np.int64)
             whole = [mix(s + np.uint64(len(s))).sum(dtype=np.uint64) for s in sets]
@@ -91,10 +93,10 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Rows come in runs: a text with ``b`` NULL, then the texts to compare it with.
     """
     current, base = None, None
-    for batch in batches:
-        sets = shingle_sets(batch["text"])
+    for part in (part for batch in batches for part in slices(batch, "text", SLICE_CHARS)):
+        sets = shingle_sets(part["text"])
         kept = []
-        for a, b, own in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), sets):
+        for a, b, own in zip(part["a"].to_pylist(), part["b"].to_pylist(), sets):
             if b is None:
                 current, base = a, own
             elif a == current:
