@@ -5,12 +5,13 @@ from typing import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.llm.components import connected_components, link_buckets
 from waymark.llm.shingles import mix, word_hashes
-from waymark.llm.storage import pin
+from waymark.llm.storage import store
+from waymark.llm.text import slices
 from waymark.operators.joins import lookup_join
 
 # Shorter lines say too little to be copies of each other.
@@ -24,6 +25,8 @@ FACTORS = mix(np.arange(1, BAND * BANDS + 1, dtype=np.uint64)).astype(np.uint32)
 # two similar lines always have one in common.
 GRAMS = ((3, 0, 48), (6, 40, 1 << 62))
 SLICE_BYTES = 1 << 18
+# Texts are handled in slices of about so many characters.
+SLICE_CHARS = 2_000_000
 
 
 def split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -94,13 +97,14 @@ def line_hashes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return long_enough, ident.view(np.int64)
 
 
-def find_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lines, row, number = split_lines(batch["text"])
+def find_lines(batches: Iterator[pa.RecordBatch], with_buckets: bool) -> Iterator[pa.RecordBatch]:
+    for part in (part for batch in batches for part in slices(batch, "text", SLICE_CHARS)):
+        lines, row, number = split_lines(part["text"])
         chosen, ident = line_hashes(lines)
-        buckets = line_buckets(lines.take(pa.array(chosen)))
-        columns = [batch["doc"].take(pa.array(row[chosen])), pa.array(number[chosen]), pa.array(ident), buckets]
-        yield pa.RecordBatch.from_arrays(columns, ["doc", "line_no", "id", "buckets"])
+        columns = {"doc": part["doc"].take(pa.array(row[chosen])), "line_no": pa.array(number[chosen]), "id": pa.array(ident)}
+        if with_buckets:
+            columns["buckets"] = line_buckets(lines.take(pa.array(chosen)))
+        yield pa.RecordBatch.from_pydict(columns)
 
 
 def line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -133,23 +137,29 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     line, close to the limit, can miss each other.
     """
     given = docs.select(F.col(key).cast("long").alias("doc"), "text").filter("doc is not null")
-    lines = pin(given.mapInArrow(find_lines, "doc bigint, line_no bigint, id bigint, buckets array<int>"))
+    places_of_lines = "doc bigint, line_no bigint, id bigint"
+    lines = given.mapInArrow(lambda batches: find_lines(batches, True), f"{places_of_lines}, buckets array<int>")
     distinct = lines.groupBy("id").agg(F.min(F.struct("doc", "line_no", "buckets")).alias("first"), F.count("*").alias("n"))
-    distinct = pin(distinct)
+    distinct = store(distinct)
     members = distinct.select("id", F.posexplode("first.buckets").alias("place", "key"))
     bucket = F.shiftleft((F.col("place") % BANDS).cast("long"), 32) + F.col("key")
     members = members.select("id", bucket.alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1").toDF("_bucket", "size")
-    members = pin(lookup_join(members, shared, ["bucket"], ["_bucket"], "inner").select("bucket", "id"))
+    # The buckets are by far the most rows, so they are dealt out only once: a line shares
+    # its bucket if another one stands beside it there.
+    beside = Window.partitionBy("bucket").orderBy("id")
+    members = members.select("bucket", "id", F.coalesce(F.lag("id").over(beside), F.lead("id").over(beside)).alias("other"))
+    members = store(members.filter("other is not null").select("bucket", "id"))
     places = distinct.join(members.select("id").distinct(), "id").select("id", "first.doc", "first.line_no")
-    texts = pin(line_texts(given, places))
+    texts = store(line_texts(given, places))
     groups = connected_components(link_buckets(members, lambda pairs: alike(pairs, texts)))
 
     firsts = distinct.select("id", F.struct("first.doc", "first.line_no").alias("first"), "n")
     grouped = firsts.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("lines")).filter("lines > 1")
     copies = grouped.join(kept, "component").select(F.col("id").alias("_id"), "kept")
-    found = lookup_join(lines.drop("buckets"), copies, ["id"], ["_id"], "inner")
+    # Naming all lines again costs less than keeping them.
+    lines = given.mapInArrow(lambda batches: find_lines(batches, False), places_of_lines)
+    found = lookup_join(lines, copies, ["id"], ["_id"], "inner")
     return found.filter(F.struct("doc", "line_no") != F.col("kept")).select("doc", "line_no")
 
 
@@ -158,9 +168,10 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
     Every document stays, also when no line is left of it. NULL texts stay NULL.
     """
-    removed = repeated_lines(docs, key).groupBy("doc").agg(F.collect_set("line_no").alias("_removed"))
-    rows = docs.join(removed, F.col(key) == F.col("doc"), "left")
-    kept = F.filter(F.split("text", "\n"), lambda _, number: ~F.array_contains("_removed", number.cast("long")))
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    removed = repeated_lines(docs, key).groupBy("doc").agg(F.collect_set("line_no").alias("removed"))
+    gone = removed["removed"]
+    rows = docs.join(removed, docs[key] == removed["doc"], "left")
+    kept = F.filter(F.split(docs["text"], "\n"), lambda _, number: ~F.array_contains(gone, number.cast("long")))
+    text = F.when(gone.isNull(), docs["text"]).otherwise(F.array_join(kept, "\n"))
     fitted = {"text": text, "n_chars": F.length(text).cast("long")}
     return rows.select(*[fitted[c].alias(c) if c in fitted else docs[c] for c in docs.columns])

@@ -1,6 +1,7 @@
 """Cutting lineage in storage that every executor can reach."""
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,3 +31,10 @@ def pin(df: DataFrame) -> DataFrame:
     """
     prepare_storage(df.sparkSession)
     return df.checkpoint()
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Like ``pin``, but packed: for wide rows or texts, which a checkpoint keeps as large as they are in memory."""
+    path = f"{prepare_storage(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
