@@ -149,21 +149,19 @@ def page_lookup(crawl_pages: DataFrame) -> DataFrame:
 
     ``crawl_id, url, capture_id, fetched_at, n_captures, html``. Rows exist only
     where some capture was usable; ``n_captures`` counts all captures of the key.
-    The body rides in the reduction so each key keeps one body per map task
-    before the shuffle.
+    The capture is chosen by time and id alone, and its body is looked up last. So bodies
+    move only once and are never sorted. ``capture_id`` has to be unique.
     """
     usable = F.col("http_status") == OK_STATUS
-    best = F.struct("fetched_at", "capture_id", "html")
-    agg = crawl_pages.groupBy("crawl_id", "url").agg(
-        F.count(F.lit(1)).alias("n_captures"), F.max(F.when(usable, best)).alias("best")
+    chosen = (
+        crawl_pages.groupBy("crawl_id", "url")
+        .agg(F.count(F.lit(1)).alias("n_captures"), F.max(F.when(usable, F.struct("fetched_at", "capture_id"))).alias("best"))
+        .filter(F.col("best").isNotNull())
+        .select("crawl_id", "url", "best.capture_id", "best.fetched_at", "n_captures")
     )
-    return agg.filter(F.col("best").isNotNull()).select(
-        "crawl_id",
-        "url",
-        F.col("best.capture_id").alias("capture_id"),
-        F.col("best.fetched_at").alias("fetched_at"),
-        "n_captures",
-        F.col("best.html").alias("html"),
+    bodies = crawl_pages.filter(usable).select("capture_id", "html")
+    return bodies.join(chosen.hint("shuffle_hash"), "capture_id").select(
+        "crawl_id", "url", "capture_id", "fetched_at", "n_captures", "html"
     )
 
 

@@ -16,6 +16,7 @@ from waymark.operators import catalogue as C
 from waymark.operators.changes import harvest_changes as diff_harvests
 from waymark.operators.fuzzy import fuzzy_address_match as match_addresses
 from waymark.operators.nearest import nearest_points
+from waymark.operators.typed import match_typed
 from waymark.session import keep
 from waymark.sources.tables import read_table, regions_from_table
 
@@ -162,6 +163,12 @@ def fuzzy_address_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_addresses(_parsed(spark, tables_dir), G.resolve_replies(_replies(spark, tables_dir)))
 
 
+def typed_address_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The details address that people meant when they typed one by hand."""
+    known = D.clean_details(_lines(spark, tables_dir)).select("address")
+    return match_typed(read_table(spark, tables_dir, "typed_lookups"), known)
+
+
 # --- end to end --------------------------------------------------------------
 
 

@@ -1,17 +1,18 @@
 """Tables kept current by merging batches: the reply cache and the page lookup.
 
-Plain Parquet has no MERGE, so a table here is a series of snapshots
-``<root>/v=<batch_id>``: merging batch ``n`` reads the latest snapshot before
-it, reduces ``snapshot ∪ batch`` by key and writes snapshot ``n``. A small log
-``<root>/_batches`` records each batch once its snapshot is complete, so a
-batch that failed half-way is simply rerun, and a batch already in the log is
-not applied again. The reductions are associative maxima, so the final table
-is the same however the input was cut into batches.
+Plain Parquet has no MERGE, so a table here is stored in parts, by a hash of its key.
+Merging batch ``n`` reads the current version of the parts that the batch has keys in,
+reduces ``stored rows ∪ batch`` by key and writes them anew as ``<root>/v=<n>/part=<p>``; all other
+parts stay where they are. A small file ``<root>/_batches/<n>`` then says which version
+of each part is current. It appears only once everything else is written, so a batch
+that failed half-way is simply rerun, and a finished one is not applied again. The
+reductions are associative maxima, so the final table is the same however the input
+was cut into batches.
 """
 
+import json
 from typing import Callable, Optional
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,23 +20,40 @@ from waymark.operators import geocode as G
 from waymark.operators import pages as P
 from waymark.session import work_dir
 from waymark.sources.tables import read_table
+from waymark.sources.whole_files import Storage
 
 Merge = Callable[[Optional[DataFrame], DataFrame], DataFrame]
 
+PARTS = 16
+
 
 def applied_batches(spark: SparkSession, root: str) -> list:
-    """Batch ids already merged into the table at ``root`` (one small row each)."""
-    try:
-        rows = spark.read.schema("batch_id long").json(f"{root}/_batches").collect()
-    except AnalysisException:
+    """Ids of the batches merged into the table at ``root``; none if there is no table yet.
+
+    Only names are listed. Any other failure to look is raised, since a table that seems new would be started anew.
+    """
+    storage, folder = Storage(spark, root), f"{root}/_batches"
+    if not storage.exists(folder):
         return []
-    return sorted(r.batch_id for r in rows)
+    names = [status.getPath().getName() for status in storage.files.listStatus(storage.path(folder))]
+    return sorted(int(name) for name in names if name.lstrip("-").isdigit())
+
+
+def _current_parts(spark: SparkSession, root: str, batch_id: int) -> dict:
+    """The version of every part, by its number, after batch ``batch_id``."""
+    [row] = spark.read.text(f"{root}/_batches/{batch_id}", wholetext=True).collect()
+    return {int(part): version for part, version in json.loads(row.value).items()}
+
+
+def _read_parts(spark: SparkSession, root: str, parts: dict) -> Optional[DataFrame]:
+    paths = [f"{root}/v={version}/part={part}" for part, version in sorted(parts.items())]
+    return spark.read.parquet(*paths) if paths else None
 
 
 def current_snapshot(spark: SparkSession, root: str) -> Optional[DataFrame]:
-    """The table as of its latest merged batch, or None before the first."""
+    """The table as of its latest merged batch, or None before the first rows."""
     done = applied_batches(spark, root)
-    return spark.read.parquet(f"{root}/v={done[-1]}") if done else None
+    return _read_parts(spark, root, _current_parts(spark, root, done[-1])) if done else None
 
 
 def apply_batch(
@@ -44,27 +62,31 @@ def apply_batch(
     batch_id: int,
     batch: DataFrame,
     merge: Merge,
-    applied: Optional[list] = None,
+    keys: list,
+    parts: int = PARTS,
 ) -> DataFrame:
     """Merge ``batch`` into the table at ``root`` as batch ``batch_id``, at most once.
 
     Batches are applied in increasing id order. Rerunning a batch that is in
-    the log changes nothing; rerunning one that failed rewrites its snapshot
-    from the same previous snapshot. ``applied`` may pass the log as already
-    read by the caller (it is updated in place).
+    the log changes nothing; rerunning one that failed rewrites its parts
+    from the same earlier ones. ``parts`` has to stay the same for a table.
     """
-    done = applied if applied is not None else applied_batches(spark, root)
-    if batch_id in done:
-        return spark.read.parquet(f"{root}/v={max(done)}")
-    if done and max(done) > batch_id:
-        raise ValueError(f"batch {batch_id} arrives after batch {max(done)} was merged")
-    previous = spark.read.parquet(f"{root}/v={max(done)}") if done else None
-    merge(previous, batch).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
-    spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("append").json(
-        f"{root}/_batches"
-    )
-    done.append(batch_id)
-    return spark.read.parquet(f"{root}/v={batch_id}")
+    done = applied_batches(spark, root)
+    if batch_id not in done:
+        if done and done[-1] > batch_id:
+            raise ValueError(f"batch {batch_id} arrives after batch {done[-1]} was merged")
+        current = _current_parts(spark, root, done[-1]) if done else {}
+        part = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int").alias("part")
+        touched = [row.part for row in batch.select(part).distinct().collect()]
+        if touched:
+            stored = _read_parts(spark, root, {p: current[p] for p in touched if p in current})
+            merged = merge(stored, batch).select("*", part).repartition("part")
+            merged.write.mode("overwrite").partitionBy("part").parquet(f"{root}/v={batch_id}")
+        storage, name = Storage(spark, root), f"{root}/_batches/{batch_id}"
+        storage.create(f"{name}.new", json.dumps(current | {p: batch_id for p in touched}))
+        storage.move_over(f"{name}.new", name)
+    table = current_snapshot(spark, root)
+    return merge(None, batch.limit(0)) if table is None else table
 
 
 # --- reply cache -------------------------------------------------------------
@@ -101,11 +123,9 @@ def merge_replies(current: Optional[DataFrame], replies: DataFrame) -> DataFrame
     )
 
 
-def upsert_replies(
-    spark: SparkSession, root: str, batch_id: int, replies: DataFrame, applied: Optional[list] = None
-) -> DataFrame:
+def upsert_replies(spark: SparkSession, root: str, batch_id: int, replies: DataFrame) -> DataFrame:
     """Merge one batch of calls into the reply cache at ``root``."""
-    return apply_batch(spark, root, batch_id, replies, merge_replies, applied)
+    return apply_batch(spark, root, batch_id, replies, merge_replies, ["address"])
 
 
 def response_cache_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,13 +136,14 @@ def response_cache_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     replies = read_table(spark, tables_dir, "geo_responses")
     month = F.date_trunc("month", F.col("fetched_at"))
-    months = [r.m for r in replies.select(month.alias("m")).distinct().orderBy("m").collect()]
+    after = F.add_months(month, 1).cast("timestamp")
+    months = replies.select(month.alias("start"), after.alias("end")).distinct().orderBy("start").collect()
     root = work_dir(spark, "reply-cache")
-    table, applied = None, applied_batches(spark, root)
+    table = merge_replies(None, replies.limit(0))
     for i, m in enumerate(months):
-        table = upsert_replies(spark, root, i, replies.filter(month == F.lit(m)), applied)
-    if table is None:
-        return G.resolved_addresses(replies)
+        # Plain limits reach the scan, so a batch reads only files that hold its month.
+        batch = replies.filter((F.col("fetched_at") >= F.lit(m.start)) & (F.col("fetched_at") < F.lit(m.end)))
+        table = upsert_replies(spark, root, i, batch)
     return table.select(*G.RESOLVED_COLUMNS)
 
 
@@ -159,7 +180,7 @@ def upsert_captures(spark: SparkSession, root: str, batch_id: int, captures: Dat
 
     Fails when the result does not have one row per ``(crawl_id, url)``.
     """
-    snapshot = apply_batch(spark, root, batch_id, captures, merge_captures)
+    snapshot = apply_batch(spark, root, batch_id, captures, merge_captures, ["crawl_id", "url"])
     table = page_lookup_table(snapshot)
     P.assert_unique_key(table, ["crawl_id", "url"])
     return table

@@ -16,6 +16,7 @@ COLUMNS = {
     "saved_entries": ["crawl_id", "region", "line_no", "entry"],
     "detail_lines": ["source", "region", "line_no", "line", "ingested_at"],
     "geo_responses": ["response_id", "address", "fetched_at", "response"],
+    "typed_lookups": ["response_id", "address", "fetched_at", "response"],
 }
 
 
