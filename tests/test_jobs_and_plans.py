@@ -57,6 +57,8 @@ def test_end_to_end_jobs(spark, tables_small, scratch):
     p1 = J.crawl_to_places_job(spark, tables_small, os.path.join(scratch, "crawl"))
     assert p1.count() == Q.crawl_to_places(spark, tables_small).count()
     assert count_lines(os.path.join(scratch, "crawl", "places")) == p1.count()
+    J.crawl_to_places_job(spark, tables_small, os.path.join(scratch, "crawl"))
+    assert count_lines(os.path.join(scratch, "crawl", "details")) == Q.harvest_details(spark, tables_small).count()
     p2 = J.files_to_places_job(spark, tables_small, os.path.join(scratch, "files"))
     assert p2.count() == Q.files_to_places(spark, tables_small).count()
     assert count_lines(os.path.join(scratch, "files", "details")) == Q.clean_details(spark, tables_small).count()
@@ -88,6 +90,11 @@ def test_carry_window_is_partitioned_by_file_and_bucket(spark, tables_small):
     assert "hashpartitioning(_ck" in text
 
 
+def test_carry_mode_joins_the_replies_once(spark, tables_small):
+    text = plan_text(Q.geocode_places_carry(spark, tables_small))
+    assert "geo_responses" not in text  # the joined rows are stored, and only these are read twice
+
+
 def test_pages_are_cut_before_any_shuffle(spark, tables_small):
     from waymark.operators.pages import capture_digest
     from waymark.plans.queries import SITE_BASE

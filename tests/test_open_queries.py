@@ -121,3 +121,18 @@ def test_harvest_changes_agree_with_brute_force(spark):
                 if p[u] != q[u]:
                     want.append((cur, prev, region, u, "changed", q[u][0], q[u][1], p[u][0], p[u][1]))
     assert got == sorted(want, key=repr)
+
+
+def test_an_empty_listing_removes_all_its_entries(spark):
+    from waymark.operators.changes import harvest_changes
+
+    harvest = spark.createDataFrame([(1, "AL", "a", "A", "1"), (3, "AL", "b", "B", "2")], "crawl_id long, region string, url string, name string, address string")
+    listed = spark.createDataFrame([(1, "AL"), (2, "AL"), (3, "AL")], "crawl_id long, region string")
+    got = sorted((r.crawl_id, r.previous_crawl_id, r.url, r.change) for r in harvest_changes(harvest, listed).collect())
+    assert got == [(2, 1, "a", "removed"), (3, 2, "b", "added")]
+
+
+def test_a_reply_with_a_repeated_key_is_valid(spark):
+    reply = '[{"formatted_address": "F", "note": 1, "note": 2, "types": [], "geometry": {"location": {"lat": 1, "lng": 2}}, "address_components": []}]'
+    replies = spark.createDataFrame([(1, "x", None, reply)], "response_id long, address string, fetched_at timestamp, response string")
+    assert G.resolved_addresses(replies).first().status == "ok"

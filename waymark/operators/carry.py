@@ -24,9 +24,8 @@ def carry_forward(
     """
     cols = list(cols)
     bucket = F.floor(F.col(order) / F.lit(bucket_rows)).cast("long")
-    # The bucket key is one struct column. A struct is never NULL, so the join
-    # below infers no null filter that would make its two inputs differ, and
-    # Spark reuses one shuffle of the rows for both.
+    # The bucket key is one struct column. It is never NULL, so the join below needs no
+    # null filter. The rows feed both of its sides: pass stored ones if they are costly.
     staged = df.withColumn("_bucket", bucket).withColumn("_ck", F.struct(F.col(part), F.col("_bucket")))
 
     within = Window.partitionBy("_ck").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
@@ -34,8 +33,7 @@ def carry_forward(
         "*", *[F.last(c, ignorenulls=True).over(within).alias(f"_local_{c}") for c in cols]
     )
 
-    # The summary reads the window's output, so it keeps the window's
-    # partitioning: no second shuffle of the rows, only of one row per bucket.
+    # One row for each bucket.
     summary = local.groupBy("_ck").agg(
         *[F.max_by(F.col(f"_local_{c}"), F.col(order)).alias(f"_last_{c}") for c in cols]
     )

@@ -7,6 +7,8 @@ entry is identified by its detail URL; a link listed twice in one listing
 counts once.
 """
 
+from typing import Optional
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ CHANGE_COLUMNS = [
 ]
 
 
-def harvest_changes(harvest: DataFrame) -> DataFrame:
+def harvest_changes(harvest: DataFrame, listed: Optional[DataFrame] = None) -> DataFrame:
     """Entries added, removed or changed (name or address) since the region's previous harvest.
 
     ``harvest`` has ``crawl_id, region, url, name, address``. Entries are first
@@ -34,9 +36,15 @@ def harvest_changes(harvest: DataFrame) -> DataFrame:
     in the previous run (else it was added), whether its name or address
     differ (changed), and whether it is in the next run (else it was removed
     there). All change rows come from one pass over the entries: no self join.
+
+    ``listed`` has the ``crawl_id`` and ``region`` of every listing that was fetched. A
+    region harvested with an empty listing is known only from there; all its entries are removed then.
     """
     entries = harvest.groupBy("crawl_id", "region", "url").agg(F.min(F.struct("name", "address")).alias("v"))
-    runs = entries.select("region", "crawl_id").distinct()
+    runs = entries.select("region", "crawl_id")
+    if listed is not None:
+        runs = runs.union(listed.select("region", "crawl_id"))
+    runs = runs.distinct()
     by_run = Window.partitionBy("region").orderBy("crawl_id")
     runs = runs.select(
         "region",

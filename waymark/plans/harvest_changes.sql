@@ -45,10 +45,8 @@ per_url AS (
     FROM harvest GROUP BY crawl_id, region, url
 ),
 runs AS (
-    SELECT region, crawl_id,
-           (SELECT max(r2.crawl_id) FROM (SELECT DISTINCT region, crawl_id FROM harvest) r2
-            WHERE r2.region = r1.region AND r2.crawl_id < r1.crawl_id) AS previous_crawl_id
-    FROM (SELECT DISTINCT region, crawl_id FROM harvest) r1
+    SELECT region, crawl_id, lag(crawl_id) OVER (PARTITION BY region ORDER BY crawl_id) AS previous_crawl_id
+    FROM listing_pick WHERE rk = 1
 ),
 pairs AS (
     SELECT * FROM runs WHERE previous_crawl_id IS NOT NULL

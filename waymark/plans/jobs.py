@@ -187,7 +187,7 @@ def crawl_to_places_job(spark: SparkSession, tables_dir: str, out_root: str, bas
     """
     harvested = H.harvest(read_table(spark, tables_dir, "crawl_pages"), regions_from_table(spark, tables_dir), base)
     cleaned = _materialise(spark, D.clean_record_fields(harvested))
-    sinks.append_details_files(cleaned, f"{out_root}/details")
+    sinks.replace_region_details(cleaned, f"{out_root}/details")
     rows = G.resolve_rows(
         cleaned.withColumn("malformed", F.lit(False)),
         G.resolve_replies(read_table(spark, tables_dir, "geo_responses")),
@@ -204,7 +204,7 @@ def crawl_to_places_job(spark: SparkSession, tables_dir: str, out_root: str, bas
 def page_lookup_job(spark: SparkSession, crawl_pages: DataFrame, path: str) -> DataFrame:
     """Write the page lookup table keyed and clustered by ``(crawl_id, url)``.
 
-    Fails when the key is not unique. New captures are merged in with
+    Fails when the key is not unique, as it isn't if captures share an id. New captures are merged in with
     ``plans.stateful.upsert_captures``.
     """
     table = P.page_lookup(crawl_pages)

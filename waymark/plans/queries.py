@@ -85,7 +85,10 @@ def crawl_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def harvest_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries added, removed or changed since each region's previous harvest."""
-    return diff_harvests(harvest_details(spark, tables_dir))
+    requests = P.listing_requests(regions_from_table(spark, tables_dir), SITE_BASE)
+    fetched = _pages(spark, tables_dir).filter(F.col("http_status") == P.OK_STATUS).select("crawl_id", "url")
+    listed = fetched.join(requests, "url").select("crawl_id", "region").distinct()
+    return diff_harvests(harvest_details(spark, tables_dir), listed)
 
 
 # --- details files -----------------------------------------------------------
@@ -128,14 +131,19 @@ def geocode_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.rejects(_rows(spark, tables_dir), DETAILS_KEY)
 
 
+def _carried_rows(spark, tables_dir):
+    # Carrying reads the rows twice. They are stored, so that the replies are joined once.
+    return G.carry_admin_areas(keep(_rows(spark, tables_dir)))
+
+
 def geocode_places_carry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places when county and state carry forward within a details file."""
-    return G.places(G.carry_admin_areas(_rows(spark, tables_dir)), DETAILS_KEY)
+    return G.places(_carried_rows(spark, tables_dir), DETAILS_KEY)
 
 
 def geocode_rejects_carry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejects of the carry mode, including rows left without county or state."""
-    return G.rejects(G.carry_admin_areas(_rows(spark, tables_dir)), DETAILS_KEY)
+    return G.rejects(_carried_rows(spark, tables_dir), DETAILS_KEY)
 
 
 def geocode_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 # sizes (broadcasting only what turned out small), coalesces small shuffle
 # partitions and splits skewed ones; streaming state lives in RocksDB, off the
 # JVM heap; checkpoint files of unreferenced data are removed; timestamps are
-# UTC throughout.
+# UTC throughout; a reply that repeats a key is valid JSON.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,6 +18,7 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

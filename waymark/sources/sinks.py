@@ -95,6 +95,13 @@ def append_details_files(details: DataFrame, path: str, order: list = None) -> N
     out.write.mode("append").partitionBy("region").text(path)
 
 
+def replace_region_details(details: DataFrame, path: str) -> None:
+    """One details file for each region of ``details``, replacing what an earlier run wrote there."""
+    order = [c for c in ("crawl_id", "line_no") if c in details.columns]
+    line = serialise_details(F.col("url"), F.col("name"), F.col("address")).alias("value")
+    replace_files(details, ["region"], order, [line], path)
+
+
 def replace_details_files(cleaned: DataFrame, path: str, file_key: str = "source") -> None:
     """Replace each processed file's records with the cleaned ones, in line order.
 
