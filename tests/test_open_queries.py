@@ -136,3 +136,17 @@ def test_a_reply_with_a_repeated_key_is_valid(spark):
     reply = '[{"formatted_address": "F", "note": 1, "note": 2, "types": [], "geometry": {"location": {"lat": 1, "lng": 2}}, "address_components": []}]'
     replies = spark.createDataFrame([(1, "x", None, reply)], "response_id long, address string, fetched_at timestamp, response string")
     assert G.resolved_addresses(replies).first().status == "ok"
+
+
+def test_a_later_crawl_extends_the_stored_history(spark):
+    from waymark.operators.history import attraction_history, extend_history
+
+    page = lambda name: f"<h1>{name}</h1>"
+    rows = [(n, 1, "http://a/story/1", dt.datetime(2026, 1, n), 200, page(name)) for n, name in enumerate("AABBACCA", 1)]
+    rows.append((9, 1, "http://a/story/1", dt.datetime(2026, 1, 9), 500, None))
+    pages = spark.createDataFrame(rows, "capture_id long, crawl_id long, url string, fetched_at timestamp, http_status int, html string")
+    whole = sorted(map(tuple, attraction_history(pages).collect()))
+    assert [(r[2], r[6]) for r in whole] == [("A", 2), ("B", 2), ("A", 1), ("C", 2), ("A", 1)]
+    for cut in (3, 5):
+        first = attraction_history(pages.filter(f"capture_id <= {cut}"))
+        assert sorted(map(tuple, extend_history(first, pages.filter(f"capture_id > {cut}")).collect())) == whole

@@ -133,3 +133,11 @@ def test_a_source_without_places_gets_an_empty_file(spark, scratch):
     shown = J.places_csv_job(spark, lines, replies, f"{scratch}/out", work=f"{scratch}/work").collect()
     assert [tuple(row) for row in shown] == [("/a/AL.txt", 1, "n,F,0.0,5e-05,['it's'],,,u\r\n")]
     assert sorted(len(content(f"{scratch}/out/{name}")) for name in os.listdir(f"{scratch}/out") if name.endswith(".csv")) == [0, 28]
+
+
+def test_details_of_all_runs_are_merged_by_region(spark, tables_small, scratch):
+    lines = read_table(spark, tables_small, "detail_lines")
+    J.merge_details_job(spark, lines, f"{scratch}/master", f"{scratch}/work")
+    again = line_scan(spark, f"{scratch}/master/*.txt").selectExpr("*", "timestamp'2026-01-01' AS ingested_at")
+    merged = Q.merged_details(spark, tables_small).drop("sources")
+    assert sorted(J.D.merge_details(again).drop("sources").collect()) == sorted(merged.collect())

@@ -97,3 +97,22 @@ def dedupe_details(cleaned: DataFrame) -> DataFrame:
     return cleaned.groupBy("source", "region", "url", "name", "address").agg(
         F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("copies")
     )
+
+
+def merge_details(detail_lines: DataFrame) -> DataFrame:
+    """Each attraction of a region once, over all its details files: ``region, url, name, address, sources``.
+
+    Name and address are each the newest that isn't empty, by ``ingested_at``, then source and
+    line number, so they may come from different lines; '' if there is none. Lines
+    without URL are left out. ``sources`` counts the files that hold the URL. Rows delivered
+    twice change nothing.
+    """
+    lines = detail_lines.withColumn("line", drop_final_cr(F.col("line")))
+    fields = {n: split_field(F.col("line"), i) for i, n in enumerate(("url", "name", "address"), 1)}
+    cleaned = clean_record_fields(lines.withColumns(fields)).filter("url <> ''")
+
+    def newest(name: str):
+        known = F.when(F.col(name) != "", F.struct("ingested_at", "source", "line_no", name))
+        return F.coalesce(F.max(known)[name], F.lit("")).alias(name)
+
+    return cleaned.groupBy("region", "url").agg(newest("name"), newest("address"), F.count_distinct("source").alias("sources"))

@@ -127,6 +127,20 @@ def places_csv_job(
     return written.join(sources, "_name").select(F.col("source").alias("file"), "line_no", "text")
 
 
+def merge_details_job(spark: SparkSession, detail_lines: DataFrame, out_path: str, work: Optional[str] = None) -> DataFrame:
+    """Merge the details files of all runs into one master file for each region, ``<out_path>/<REGION>_details.txt``.
+
+    Returns the merged records, sorted by URL within each file. The given files stay as they are.
+    """
+    work = work or _moves(spark)
+    finish_moves(spark, work)
+    merged = D.merge_details(detail_lines)
+    file = F.concat(F.lit(f"{out_path.rstrip('/')}/"), "region", F.lit("_details.txt")).alias("file")
+    record = serialise_details(F.col("url"), F.col("name"), F.col("address")).alias("value")
+    write_whole_files(merged.select(file, F.col("url").alias("line_no"), record), merged.select(file), work)
+    return merged
+
+
 def geocode_job(
     spark: SparkSession,
     detail_lines: DataFrame,

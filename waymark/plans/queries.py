@@ -15,6 +15,7 @@ from waymark.operators import pages as P
 from waymark.operators import catalogue as C
 from waymark.operators.changes import harvest_changes as diff_harvests
 from waymark.operators.fuzzy import fuzzy_address_match as match_addresses
+from waymark.operators.history import attraction_history as history_of
 from waymark.operators.nearest import nearest_points
 from waymark.operators.typed import match_typed
 from waymark.session import keep
@@ -109,6 +110,11 @@ def dedupe_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.dedupe_details(D.clean_details(_lines(spark, tables_dir)))
 
 
+def merged_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record for each attraction of a region, from the details files of all runs."""
+    return D.merge_details(read_table(spark, tables_dir, "detail_lines"))
+
+
 # --- geocoding ---------------------------------------------------------------
 
 
@@ -224,3 +230,8 @@ def nearest_attractions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Markers of a web map of all attractions, for every zoom level."""
     return C.map_tiles(C.located(attraction_catalogue(spark, tables_dir)))
+
+
+def attraction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each attraction's name and address, with the time it was shown."""
+    return history_of(_pages(spark, tables_dir))
