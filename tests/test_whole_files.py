@@ -141,3 +141,13 @@ def test_details_of_all_runs_are_merged_by_region(spark, tables_small, scratch):
     again = line_scan(spark, f"{scratch}/master/*.txt").selectExpr("*", "timestamp'2026-01-01' AS ingested_at")
     merged = Q.merged_details(spark, tables_small).drop("sources")
     assert sorted(J.D.merge_details(again).drop("sources").collect()) == sorted(merged.collect())
+
+
+def test_the_command_line_cleans_given_files(spark, scratch):
+    from waymark.__main__ import main
+
+    write(f"{scratch}/AL.txt", RAW)
+    assert main(["clean", "--files", f"{scratch}/*.txt"]) == 0
+    assert content(f"{scratch}/AL.txt") == CLEAN
+    with pytest.raises(SystemExit):
+        main(["geocode", "--files", f"{scratch}/*.txt"])
