@@ -15,10 +15,10 @@ KEPT_ONE_IN = 8
 def add_sketch(docs: DataFrame, text: str = "text", name: str = "sketch") -> DataFrame:
     """Add ``name``: the sorted hashes of the text's lower-cased five-word shingles below a fixed limit.
 
-    The limit is the same for every document, so sketches grow with their texts, the
-    sketch of two texts together is the union of theirs, and overlaps measured on
-    sketches hold for a short text inside a long one. A text's smallest hash is kept
-    even above the limit: only texts without words have an empty sketch. Texts of
+    The limit is the same for every document, so sketches grow with their texts, and
+    overlaps measured on sketches hold for a short text inside a long one. A text's
+    smallest hash is kept even above the limit: only texts without words have an empty
+    sketch. Apart from such hashes, the sketch of two texts together is the union of theirs. Texts of
     under five words are one shingle. NULL counts as empty.
     """
     last = F.greatest(F.size("_words") - SHINGLE, F.lit(0))
