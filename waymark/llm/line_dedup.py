@@ -24,6 +24,9 @@ FACTORS = mix(np.arange(1, BAND * BANDS + 1, dtype=np.uint64)).astype(np.uint32)
 # most of a short line's long n-grams. The ranges overlap by more than a tenth, so that
 # two similar lines always have one in common.
 GRAMS = ((3, 0, 48), (6, 40, 1 << 62))
+# A sketch has one bit of each least hash. Lines alike in 6 of 10 n-grams differ in 12 of
+# 60 bits, give or take 3, and lines with nothing in common in 30.
+SKETCH_DISTANCE = 20
 SLICE_BYTES = 1 << 18
 # Texts are handled in slices of about so many characters.
 SLICE_CHARS = 2_000_000
@@ -37,8 +40,9 @@ def split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return lists.flatten(), row, np.arange(len(row)) - offsets[row]
 
 
-def band_keys(raw: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
-    """A row of bucket keys for each line ``raw[start:start + size]``, from its n-grams of ``length`` bytes."""
+def band_keys(raw: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """A row of bucket keys and a sketch for each line ``raw[start:start + size]``, from its n-grams of ``length`` bytes."""
+    sketches = np.zeros(len(starts), np.uint64)
     keys = np.zeros((len(starts), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64) + np.uint64(length << 32)
     ends = np.cumsum(sizes)
     cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
@@ -56,27 +60,34 @@ def band_keys(raw: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: in
         for k, factor in enumerate(FACTORS):
             least = np.minimum.reduceat(grams * factor, ranges)[::2]
             keys[a:b, k // BAND] = mix(keys[a:b, k // BAND] + least)
-    return keys
+            sketches[a:b] |= (least.astype(np.uint64) >> np.uint64(8) & np.uint64(1)) << np.uint64(k)
+    return keys, sketches.view(np.int64)
 
 
-def line_buckets(lines: pa.Array) -> pa.ListArray:
+def line_buckets(lines: pa.Array) -> tuple[pa.ListArray, list[pa.Array]]:
     """The buckets of every line, in 32 bits, band by band, so that the place in the list tells the band.
 
+    With them come its sketches, one for each length of n-grams, or NULL where it has none.
+
     Lines that are alike in 6 of 10 of their n-grams nearly always share one. Lines need
     the bytes of one n-gram at least. Case of A-Z makes no difference.
     """
     lines = pc.ascii_lower(pa.concat_arrays([lines.cast(pa.large_string())]))
     offsets = np.frombuffer(lines.buffers()[1], np.int64)[: len(lines) + 1] if len(lines) else np.zeros(1, np.int64)
     raw = np.frombuffer(lines.buffers()[2] or b"", np.uint8)
-    sizes, owners, keys = np.diff(offsets), [], []
+    sizes, owners, keys, sketches = np.diff(offsets), [], [], []
     for length, least, limit in GRAMS:
         chosen = np.flatnonzero((sizes >= least) & (sizes < limit))
         owners.append(np.repeat(chosen, BANDS))
-        keys.append(band_keys(raw, offsets[chosen], sizes[chosen], length).ravel())
+        found, bits = band_keys(raw, offsets[chosen], sizes[chosen], length)
+        keys.append(found.ravel())
+        sketch, missing = np.zeros(len(lines), np.int64), np.ones(len(lines), bool)
+        sketch[chosen], missing[chosen] = bits, False
+        sketches.append(pa.array(sketch, mask=missing))
     owner = np.concatenate(owners)
     bounds = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(lines)))))
     keys = np.concatenate(keys)[np.argsort(owner, kind="stable")].astype(np.uint32).view(np.int32)
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys))
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys)), sketches
 
 
 def line_hashes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +114,7 @@ def find_lines(batches: Iterator[pa.RecordBatch], with_buckets: bool) -> Iterato
         chosen, ident = line_hashes(lines)
         columns = {"doc": part["doc"].take(pa.array(row[chosen])), "line_no": pa.array(number[chosen]), "id": pa.array(ident)}
         if with_buckets:
-            columns["buckets"] = line_buckets(lines.take(pa.array(chosen)))
+            columns["buckets"], (columns["short"], columns["long"]) = line_buckets(lines.take(pa.array(chosen)))
         yield pa.RecordBatch.from_pydict(columns)
 
 
@@ -118,8 +129,14 @@ def line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
     return docs.join(wanted, "doc").select(F.inline(found))
 
 
-def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose lines differ in at most a tenth of the longer one's characters."""
+def alike(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose lines differ in at most a tenth of the longer one's characters.
+
+    Most lines that share a bucket by chance have very different sketches, so that their texts need not be moved.
+    """
+    both = pairs.join(sketches.toDF("a", "short_a", "long_a"), "a").join(sketches.toDF("b", "short_b", "long_b"), "b")
+    apart = F.least(*[F.bit_count(F.col(f"{n}_a").bitwiseXOR(F.col(f"{n}_b"))) for n in ("short", "long")])
+    pairs = both.filter(apart <= SKETCH_DISTANCE).select("a", "b")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     allowed = F.floor(F.greatest(F.length("text_a"), F.length("text_b")) * (1 - EDIT_SIMILARITY)).cast("int")
     near = F.abs(F.length("text_a") - F.length("text_b")) <= allowed
@@ -138,8 +155,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """
     given = docs.select(F.col(key).cast("long").alias("doc"), "text").filter("doc is not null")
     places_of_lines = "doc bigint, line_no bigint, id bigint"
-    lines = given.mapInArrow(lambda batches: find_lines(batches, True), f"{places_of_lines}, buckets array<int>")
-    distinct = lines.groupBy("id").agg(F.min(F.struct("doc", "line_no", "buckets")).alias("first"), F.count("*").alias("n"))
+    lines = given.mapInArrow(lambda batches: find_lines(batches, True), f"{places_of_lines}, buckets array<int>, short bigint, long bigint")
+    first = F.min(F.struct("doc", "line_no", "buckets", "short", "long")).alias("first")
+    distinct = lines.groupBy("id").agg(first, F.count("*").alias("n"))
     distinct = store(distinct)
     members = distinct.select("id", F.posexplode("first.buckets").alias("place", "key"))
     bucket = F.shiftleft((F.col("place") % BANDS).cast("long"), 32) + F.col("key")
@@ -151,7 +169,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     members = store(members.filter("other is not null").select("bucket", "id"))
     places = distinct.join(members.select("id").distinct(), "id").select("id", "first.doc", "first.line_no")
     texts = store(line_texts(given, places))
-    groups = connected_components(link_buckets(members, lambda pairs: alike(pairs, texts)))
+    sketches = distinct.select("id", "first.short", "first.long")
+    groups = connected_components(link_buckets(members, lambda pairs: alike(pairs, sketches, texts)))
 
     firsts = distinct.select("id", F.struct("first.doc", "first.line_no").alias("first"), "n")
     grouped = firsts.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
