@@ -157,15 +157,38 @@ def test_harvest_stream_rewrites_only_touched_crawls(spark, scratch):
     drop_file(spark, src, "0", CAPTURES[0] + other, PAGE_SCHEMA)
     ST.start_harvest(spark, stream_of(spark, src, PAGE_SCHEMA), regions, root, BASE)
     crawl8 = os.path.join(root, "harvest", "crawl_id=8")
-    before = {f: os.path.getmtime(f) for f in glob.glob(os.path.join(crawl8, "*.parquet"))}
+    before = {f: os.path.getmtime(f) for f in glob.glob(os.path.join(crawl8, "*", "*.parquet"))}
     drop_file(spark, src, "1", CAPTURES[1], PAGE_SCHEMA)
     ST.start_harvest(spark, stream_of(spark, src, PAGE_SCHEMA), regions, root, BASE)
-    after = {f: os.path.getmtime(f) for f in glob.glob(os.path.join(crawl8, "*.parquet"))}
+    after = {f: os.path.getmtime(f) for f in glob.glob(os.path.join(crawl8, "*", "*.parquet"))}
     assert before and before == after
     every = spark.createDataFrame(CAPTURES[0] + other + CAPTURES[1], PAGE_SCHEMA)
     assert as_set(ST.current_harvest(spark, root, BASE)) == as_set(H.harvest(every, regions, BASE))
 
 
+def test_a_detail_capture_rewrites_only_the_part_of_its_url(spark, scratch):
+    src, root = os.path.join(scratch, "in"), os.path.join(scratch, "run")
+    regions = spark.createDataFrame([("AL", 1)], "region string, region_no int")
+    links = "\n".join(f'<li><span> <a href="/map/{i}">map</a></span> <strong>Town:</strong> <a href="/story/{i}">S{i}</a></li>' for i in range(40))
+    pages = [(i, 7, f"{BASE}/story/{i}", hours(1), 200, f"<h1>Stop {i}</h1>") for i in range(40)]
+    pages.append((90, 7, f"{BASE}/location/al/all", hours(1), 200, links))
+    drop_file(spark, src, "0", pages, PAGE_SCHEMA)
+    ST.start_harvest(spark, stream_of(spark, src, PAGE_SCHEMA), regions, root, BASE)
+
+    def files(table):
+        return set(glob.glob(os.path.join(root, table, "crawl_id=7", "*", "*.parquet")))
+
+    before = {table: files(table) for table in ("digest", "harvest")}
+    newer = [(91, 7, f"{BASE}/story/3", hours(2), 200, "<h1>Renamed</h1>")]
+    drop_file(spark, src, "1", newer, PAGE_SCHEMA)
+    ST.start_harvest(spark, stream_of(spark, src, PAGE_SCHEMA), regions, root, BASE)
+    for table, old in before.items():
+        assert len(old) > 5 and len({os.path.dirname(f) for f in old ^ files(table)}) == 1
+    got = as_set(ST.current_harvest(spark, root, BASE))
+    assert got == as_set(H.harvest(spark.createDataFrame(pages + newer, PAGE_SCHEMA), regions, BASE))
+    assert "Renamed" in {row[4] for row in got} and len(got) == 40
+
+
 def test_reply_cache_follows_a_stream_of_replies(spark, scratch):
     from waymark.plans.stateful import current_snapshot, upsert_replies
 

@@ -9,7 +9,7 @@ adding to it.
 """
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.operators import details as D
@@ -159,52 +159,78 @@ def _read_or_none(spark: SparkSession, path: str, schema):
         raise
 
 
-def _replace_crawls(df: DataFrame, path: str) -> None:
+# Stored rows lie in folders by crawl and by a hash of their URL. Listing pages have a folder of their own.
+URL_PARTS = 16
+LISTINGS = -1
+
+
+def _url_part() -> Column:
+    return F.pmod(F.xxhash64("url"), F.lit(URL_PARTS)).cast("int")
+
+
+def _replace_parts(rows: DataFrame, path: str) -> None:
     (
-        df.write.mode("overwrite")
+        rows.hint("rebalance", "crawl_id", "part")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("crawl_id")
+        .partitionBy("crawl_id", "part")
         .parquet(path)
     )
 
 
-def _touched_crawls(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows of the crawls that a micro-batch touches."""
-    return stored.join(batch.select("crawl_id").distinct(), "crawl_id", "left_semi")
+def _rows_of_parts(stored: DataFrame, places: DataFrame) -> DataFrame:
+    """The stored rows of the ``crawl_id`` and ``part`` in ``places``.
+
+    The range of crawls and the few part numbers are known before the scan, so it
+    skips the folders outside them; the join leaves out what else lies between.
+    """
+    span = places.agg(F.min("crawl_id").alias("low"), F.max("crawl_id").alias("high"), F.collect_set("part").alias("parts"))
+    [(low, high, parts)] = span.collect()
+    near = stored.filter(F.col("crawl_id").between(low, high) & F.col("part").isin(parts))
+    return near.join(places, ["crawl_id", "part"], "left_semi")
 
 
-def _with_empty_crawls(rows: DataFrame, digest: DataFrame) -> DataFrame:
-    """``rows`` with a row without region for every crawl of ``digest``.
+def _with_empty_parts(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """``rows`` with a row without region for each of ``places``.
 
-    It makes the overwrite replace a crawl's folder also when no entry is left.
+    It makes the overwrite replace a folder also when no entry is left in it.
     """
-    names = [F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in rows.columns if c != "crawl_id"]
-    return rows.unionByName(digest.select("crawl_id").distinct().select("crawl_id", *names))
+    return rows.unionByName(places, allowMissingColumns=True)
 
 
 def harvest_batch(spark: SparkSession, regions: DataFrame, root: str, base: str = SITE_BASE):
-    """``foreachBatch`` body: fold the batch into the crawls it touches and rewrite only those.
+    """``foreachBatch`` body: fold the batch into the stored captures and rewrite only the rows that depend on it.
 
     State (the digest) and output (the harvest rows) are Parquet tables
-    partitioned by ``crawl_id``. A batch folds its captures into the stored digest
-    of its own crawls and replaces those crawls' partitions of both tables. A capture that becomes
-    the chosen one replaces the earlier one, so the listing's entries, or the
-    name and address of every entry pointing at that page, change with it. A
-    replayed batch folds to the same maxima.
+    partitioned by ``crawl_id`` and a hash of the URL. A detail capture touches the
+    folder of its URL in both, where the entries that point at it lie too. A
+    listing capture can add or remove entries anywhere in its crawl, so all
+    harvest rows of that crawl are rewritten. A capture that becomes the chosen one replaces
+    the earlier one. A replayed batch folds to the same maxima.
     """
     state_path, out_path = f"{root}/digest", f"{root}/harvest"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        digest = P.capture_digest(batch, regions, base).drop("n_captures", "n_usable")
+        checkpoint_root(spark)
+        part = F.when(F.col("region").isNotNull(), LISTINGS).otherwise(_url_part()).alias("part")
+        digest = P.capture_digest(batch, regions, base).select("crawl_id", "url", "region", "chosen", part).checkpoint()
+        if digest.isEmpty():
+            return
+        changed = digest.select("crawl_id", "part").distinct()
         stored = _read_or_none(spark, state_path, digest.schema)
         if stored is not None:
-            stored = _touched_crawls(stored, batch).select("crawl_id", "url", "region", "chosen")
-        # Written to the shared checkpoint folder first: the partitions read
-        # here are replaced below, so the merge must not be recomputed from them.
-        checkpoint_root(spark)
-        merged = merge_digest(stored, digest).checkpoint(eager=True)
-        _replace_crawls(merged, state_path)
-        _replace_crawls(_with_empty_crawls(harvest_from_digest(merged, base), merged), out_path)
+            stored = _rows_of_parts(stored, changed)
+        # Stored first: the folders read here are replaced below, so the merge must not be recomputed from them.
+        merged = merge_digest(stored, digest).select("crawl_id", "url", "region", "chosen", part).checkpoint()
+        _replace_parts(merged, state_path)
+
+        every_part = F.explode(F.sequence(F.lit(0), F.lit(URL_PARTS - 1))).alias("part")
+        relisted = changed.filter(F.col("part") == LISTINGS).select("crawl_id", every_part)
+        due = changed.filter(F.col("part") != LISTINGS).union(relisted).distinct().checkpoint()
+        listings = due.select("crawl_id", F.lit(LISTINGS).alias("part")).distinct()
+        known = _rows_of_parts(spark.read.schema(digest.schema).parquet(state_path), due.union(listings))
+        rows = harvest_from_digest(known, base).withColumn("part", _url_part())
+        _replace_parts(_with_empty_parts(rows.join(due, ["crawl_id", "part"], "left_semi"), due), out_path)
 
     return write
 
