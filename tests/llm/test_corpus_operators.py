@@ -205,3 +205,11 @@ def test_one_more_shard_takes_records_only_into_itself(spark):
     for shard in range(4):
         slots = sorted(r.slot for r in rows if r.shard == shard)
         assert slots == list(range(len(slots))) and 600 < len(slots) < 900
+
+
+def test_quality_model_learns_from_every_trusted_document(spark):
+    texts = [f"{i:05d}" for i in range(4500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "_id long, text string")
+    model = quality.fit(docs, docs.select("_id"))
+    known = set(model.grams[quality.ORDER - 1].tolist())
+    assert {int.from_bytes(text.encode(), "big") for text in texts} <= known
