@@ -8,6 +8,7 @@ import io
 import json
 import os
 import random
+import threading
 
 import pytest
 
@@ -151,3 +152,16 @@ def test_the_command_line_cleans_given_files(spark, scratch):
     assert content(f"{scratch}/AL.txt") == CLEAN
     with pytest.raises(SystemExit):
         main(["geocode", "--files", f"{scratch}/*.txt"])
+
+
+def test_files_are_moved_side_by_side(spark, tmp_path, monkeypatch):
+    both, move = threading.Barrier(2, timeout=20), W.Storage.move_over
+
+    def meet(storage, new, old):
+        both.wait()
+        move(storage, new, old)
+
+    monkeypatch.setattr(W.Storage, "move_over", meet)
+    rows = spark.createDataFrame([(f"{tmp_path}/out/{name}", 1, name) for name in "ab"], "file string, line_no int, value string")
+    W.write_whole_files(rows, rows, f"{tmp_path}/work")
+    assert [(tmp_path / "out" / name).read_text() for name in "ab"] == ["a\n", "b\n"]

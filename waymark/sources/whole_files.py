@@ -9,6 +9,7 @@ file is either still old or already new, and the rest of the new ones lies ready
 import hashlib
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 # In a folder of new files: the list of the names they get, and the marks that all of them
 # are there and that all are moved.
 NAMES, READY, DONE = "names", "ready", "done"
+# So many files are moved at a time.
+MOVERS = 16
 
 
 def _key(name: str) -> str:
@@ -69,9 +72,11 @@ def _new_files(spark: SparkSession, folder: str) -> dict[str, str]:
 
 def _move_all(storage: Storage, folder: str, names: list[str]) -> None:
     new = _new_files(storage.spark, f"{folder}/files")
-    for name in names:
-        if _key(name) in new:
-            storage.move_over(new[_key(name)], name)
+    moves = [(new[_key(name)], name) for name in names if _key(name) in new]
+    # Most of the time goes into waiting for the file system.
+    with ThreadPoolExecutor(MOVERS) as pool:
+        for _ in pool.map(lambda move: storage.move_over(*move), moves):
+            pass
     storage.create(f"{folder}/{DONE}")
 
 
