@@ -130,6 +130,26 @@ def test_a_changed_word_leaves_a_line_a_copy(spark):
     assert found[1].text == "\n".join(lines) and found[2].text == ""
 
 
+def test_pairs_of_lines_and_their_texts_are_not_gathered_in_one_place(spark):
+    line = invented(3, 20)
+    docs = spark.createDataFrame([(1, line), (2, line + " again"), (3, invented(4, 20))], "doc long, text string")
+    schema = "doc long, line_no long, id long, length int, buckets array<int>, short long, long long"
+    lines = docs.mapInArrow(lambda batches: line_dedup.find_lines(batches, True), schema)
+    lines = lines.selectExpr("id", "struct(doc, line_no, length, buckets, short, long) as first")
+    a, b, c = [r.id for r in lines.orderBy("first.doc").collect()]
+    found = line_dedup.alike(spark.createDataFrame([(a, b), (a, c)], "a long, b long"), lines, docs)
+    assert [(r.a, r.b) for r in found.collect()] == [(a, b)]
+    assert "Broadcast" not in found._jdf.queryExecution().toString()
+
+
+def test_edits_are_counted_exactly():
+    made = random.Random(5)
+    for _ in range(300):
+        a, b = ("".join(made.choices("abé", k=made.randrange(12))) for _ in "ab")
+        edits = duckdb.execute("SELECT levenshtein(translate($1, 'é', 'e'), translate($2, 'é', 'e'))", [a, b]).fetchone()[0]
+        assert [line_dedup.within_edits(a, b, k) for k in range(13)] == [k >= edits for k in range(13)]
+
+
 def test_lines_that_differ_in_their_numbers_stay(spark):
     table = "12 845 7 903 41\n88 16 204 5 9377\n6 731 59 120 2"
     bills = "Bill of 3 May 2019 over 1250 euros\nBill of 28 May 2024 over 97 euros"
