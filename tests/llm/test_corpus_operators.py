@@ -233,3 +233,18 @@ def test_quality_model_learns_from_every_trusted_document(spark):
     model = quality.fit(docs, docs.select("_id"))
     known = set(model.grams[quality.ORDER - 1].tolist())
     assert {int.from_bytes(text.encode(), "big") for text in texts} <= known
+
+
+def test_every_trusted_document_is_learned_from_and_judged_by_a_model_of_others(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, invented(i // 2, 40), "en") for i in range(60)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int")
+    fit, learned = quality.fit, []
+
+    def watched(rows, trusted_ids):
+        learned.append({r._id for r in rows.join(trusted_ids, "_id", "left_semi").collect()})
+        return fit(rows, trusted_ids)
+
+    monkeypatch.setattr(quality, "fit", watched)
+    found = by_id(quality.judge_quality(docs, labels))
+    assert set().union(*learned) == set(range(40)) and sum(map(len, learned)) == 40
+    assert all(found[i].perplexity == pytest.approx(found[i + 1].perplexity) for i in range(0, 60, 2))
