@@ -31,3 +31,17 @@ def test_members_that_cannot_be_alike_are_never_paired(spark):
     groups = components.connected_components(links)
     assert seen and all(a == b for a, b in seen)
     assert sorted((r.component, r["count"]) for r in groups.groupBy("component").count().collect()) == [(i, 10) for i in range(4)]
+
+
+def test_members_with_different_sketches_are_never_paired(spark):
+    members = spark.range(40).selectExpr("1L as bucket", "id")
+    sketches = spark.range(40).selectExpr("id", "id % 4 as sketch"), F.col("sketch_a") == F.col("sketch_b")
+    seen = []
+
+    def confirm(pairs):
+        seen.extend((r.a % 4, r.b % 4) for r in pairs.collect())
+        return pairs
+
+    groups = components.connected_components(components.link_buckets(members, confirm, sketches=sketches))
+    assert seen and all(a == b for a, b in seen)
+    assert sorted((r.component, r["count"]) for r in groups.groupBy("component").count().collect()) == [(i, 10) for i in range(4)]
