@@ -69,6 +69,21 @@ def test_mix_meets_every_target_and_repeats_itself(docs):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_mixing_takes_what_is_planned_of_documents_with_equal_or_no_keys(spark):
+    rows = [(None if i % 4 == 0 else i // 6, f"{i} " * (i % 7), "ab"[i % 2], "extra") for i in range(90)]
+    docs = spark.createDataFrame(rows, DOCS).repartition(3)
+    planned = mixing.plan_mix(docs).groupBy("document.source", "document.doc_id").agg(F.sum("taken").alias("n")).filter("n > 0")
+    words = F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))
+    mixed = mixing.mix_documents(docs).groupBy("source", "doc_id").agg(words)
+    assert sorted(map(repr, map(tuple, mixed.collect()))) == sorted(map(repr, map(tuple, planned.collect())))
+
+
+def test_mixing_moves_no_texts(docs):
+    plan = mixing.mix_documents(docs)._jdf.queryExecution().executedPlan().toString()
+    # Only documents at the end of a source's budget are dealt out by a key.
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+
+
 def test_near_copies_are_found_by_their_full_sets(docs):
     found = by_id(minhash.near_duplicates(docs))
     assert [found[i].component_id for i in range(13)] == [0, 0, 0, 3, 4, 5, 6, 6, 8, 9, 10, 11, 12]
