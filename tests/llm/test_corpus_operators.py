@@ -12,6 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from waymark.llm import bpe, fingerprint, line_dedup, long_repeats, minhash, mixing, quality, sharding, url_filter, vector_search
+from waymark.llm.shingles import shingle_sets
 
 DOCS = "doc_id long, text string, source string, kept string"
 
@@ -84,6 +85,40 @@ def test_mixing_moves_no_texts(docs):
     assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
 
 
+def test_texts_under_the_limit_are_not_compared_pair_by_pair(spark, monkeypatch):
+    rng, texts = random.Random(5), []
+    for i in range(40):
+        words = invented(7, 200).split()
+        for k, place in enumerate(rng.sample(range(200), 6)):
+            words[place] = f"own{i}x{k}"
+        texts.append(" ".join(words))
+    texts.append(texts[20].replace("own20x0", "other"))
+    docs = spark.createDataFrame([(i, t, "a", "extra") for i, t in enumerate(texts)], DOCS)
+    seen, confirmed = [], minhash.confirmed
+
+    def count(pairs, given):
+        seen.append(pairs.count())
+        return confirmed(pairs, given)
+
+    monkeypatch.setattr(minhash, "confirmed", count)
+    found = by_id(minhash.near_duplicates(docs))
+    sets = shingle_sets(pa.array(texts))
+    like = lambda a, b: len(np.intersect1d(a, b)) / len(np.union1d(a, b))
+    linked = [(a, b) for b in range(len(texts)) for a in range(b) if like(sets[a], sets[b]) >= 0.75]
+    assert (20, 40) in linked and sum(seen) <= 4 * len(linked)
+    assert all(found[a].component_id == found[b].component_id for a, b in linked)
+    assert found[40].component_id == 20 or len(linked) > 1
+
+
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(1)
+    sets = [np.unique(rng.integers(0, 900, n).astype(np.uint64)) for n in (0, 1, 5, 80, 400, 3000)]
+    sketches = minhash.parity_sketches(sets)
+    for a, x in zip(sets, sketches):
+        for b, y in zip(sets, sketches):
+            assert sum(int(v).bit_count() for v in (x ^ y).view(np.uint64)) <= len(np.setxor1d(a, b))
+
+
 def test_near_copies_are_found_by_their_full_sets(docs):
     found = by_id(minhash.near_duplicates(docs))
     assert [found[i].component_id for i in range(13)] == [0, 0, 0, 3, 4, 5, 6, 6, 8, 9, 10, 11, 12]
