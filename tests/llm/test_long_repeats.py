@@ -24,6 +24,15 @@ def test_a_passage_in_many_texts_is_dealt_out_and_goes_everywhere(spark, monkeyp
         assert bytes(found[i].kept).decode() == "".join(c for k, c in enumerate(text) if k not in gone)
 
 
+def test_places_are_sent_only_for_stretches_cut_into_slices():
+    text = "".join(random.Random(6).choices("abcdefgh ", k=900))
+    wanted = [{"anchor": n, "content": n, "starts": 50, "at": 100 * n, "slices": n} for n in (1, 3)]
+    batch = pa.RecordBatch.from_pylist([{"text": text, "wanted": wanted}])
+    rows = [row for out in long_repeats.hash_suffixes(iter([batch])) for row in out.to_pylist()]
+    assert [(len(r["keys"]), r["places"]) for r in rows if r["anchor"] == 1] == [(50, [])]
+    assert sorted(p for r in rows if r["anchor"] == 3 for p in r["places"]) == list(range(50))
+
+
 def test_the_index_holds_one_batch_and_one_slice(monkeypatch):
     held = []
 
